@@ -14,7 +14,7 @@ from salesdesk.functions.expressions import POSTCODE, fold, postcode_in
 from salesdesk.operators.keys import distinct_keys
 from salesdesk.operators.rules import Rule, split_by_rules
 from salesdesk.plans.reports import DEFAULT_CLIENT_COUNTRIES
-from salesdesk.plans.sql import fold_sql
+from salesdesk.plans.sql import WHITE, fold_sql
 from salesdesk.sources.tables import read_tables
 
 # The five departments of the company, spelled as the reports expect them.
@@ -147,6 +147,16 @@ SELECT *, CASE
 FROM staff WHERE reason IS NOT NULL
 """
 
+TRADERS_QUARANTINE_SQL = f"""
+WITH t AS (SELECT *, regexp_replace(email, '^{WHITE}+|{WHITE}+$', '', 'g') AS e FROM traders)
+SELECT id, email, country, CASE
+  WHEN email IS NULL OR e = '' THEN 'email_missing'
+  WHEN len(string_split(e, '@')) <> 2 OR starts_with(e, '@') OR ends_with(e, '@')
+    OR regexp_matches(e, '{WHITE}') THEN 'email_malformed'
+  WHEN country IS NULL THEN 'country_missing' END AS reason
+FROM t WHERE reason IS NOT NULL
+"""
+
 DEALS_QUARANTINE_SQL = """
 SELECT d.*, CASE
   WHEN d.caller_id NOT IN (SELECT id FROM activity WHERE id IS NOT NULL) THEN 'unknown_caller'

@@ -166,6 +166,33 @@ SELECT name, area, sales_amount, success_rate FROM j WHERE r <= 3 ORDER BY area,
 """
 
 
+def top_rates(activity: DataFrame, staff: DataFrame, min_rate: float = 75, n: int = 3) -> DataFrame:
+    """Per area, the ``n`` best rounded success rates over ``min_rate`` (strict), ties kept, with
+    the employee's sales amount alongside: the rate-ranked form of :func:`top_performers`."""
+    qualified = with_success_rate(activity).where(F.col("success_rate") > F.lit(min_rate))
+    joined = qualified.join(staff, "id")
+    ranked = top_per_group(joined, ["area"], "success_rate", n)
+    return ranked.select("name", "area", "sales_amount", "success_rate", "rank")
+
+
+def top_performers_by_rate(spark: SparkSession, folder: str) -> DataFrame:
+    activity, staff = read_tables(spark, folder, "activity", "staff")
+    return top_rates(activity, staff)
+
+
+TOP_RATES_SQL = f"""
+WITH q AS (
+  SELECT *, {pct_sql('calls_successful', 'calls_made')} AS success_rate FROM activity
+), j AS (
+  SELECT s.name, q.area, s.sales_amount, q.success_rate,
+    CAST(rank() OVER (PARTITION BY q.area ORDER BY q.success_rate DESC NULLS LAST) AS INTEGER) AS rank
+  FROM q JOIN staff s ON q.id = s.id
+  WHERE q.success_rate > 75
+)
+SELECT * FROM j WHERE rank <= 3
+"""
+
+
 # --------------------------------------------------------------------------------------------
 # Top products
 

@@ -30,8 +30,8 @@ _COMMON = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
 }
-_WRITE = {**_COMMON, "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_READ = {**_COMMON, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
+WRITE_OPTIONS = {**_COMMON, "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+READ_OPTIONS = {**_COMMON, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
 
 
 def read_csv(
@@ -49,7 +49,7 @@ def read_csv(
     unparseable values into null instead of failing.  ``multiline`` allows line breaks inside
     quoted fields at the cost of reading each file in one task.
     """
-    reader = spark.read.options(**_READ).option("multiLine", str(multiline).lower())
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is None:
         return reader.csv(path)
     header = _header(spark, path, reader)
@@ -66,7 +66,7 @@ def _header(spark: SparkSession, path: str, reader) -> list[str]:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of headed CSV part files, in parallel, replacing the folder."""
-    df.write.options(**_WRITE).mode(mode).csv(path)
+    df.write.options(**WRITE_OPTIONS).mode(mode).csv(path)
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -90,17 +90,21 @@ def publish_csv(df: DataFrame, folder: str, filename: str, ordered: bool = False
     """
     jvm, fs, target_dir = _jvm_fs(df.sparkSession, folder)
     fs.mkdirs(target_dir)
+    # A checksummed (local) file system would move a hidden .crc file along with the data file;
+    # moving on the raw file system leaves it in the staging folder, which is removed.
+    checksummed = jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem").isInstance(fs)
+    mover = fs.getRawFileSystem() if checksummed else fs
     staging = jvm.org.apache.hadoop.fs.Path(target_dir, f"_staging-{uuid.uuid4().hex}")
     target = jvm.org.apache.hadoop.fs.Path(target_dir, filename)
     one = df.coalesce(1) if ordered else df.repartition(1)
     try:
-        one.write.options(**_WRITE).mode("overwrite").csv(staging.toString())
+        one.write.options(**WRITE_OPTIONS).mode("overwrite").csv(staging.toString())
         parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(parts[0], target):
+        if mover.exists(target):
+            mover.delete(target, False)
+        if not mover.rename(parts[0], target):
             raise RuntimeError(f"could not move {parts[0]} to {target}")
         log.info("published %s", target.toString())
     finally:
