@@ -12,8 +12,15 @@ POSTCODE_WHOLE = rf"^{POSTCODE}$"
 
 RATE = DecimalType(10, 2)
 
-# Unicode white space at either end of a text.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# A Java regex class matching any one of them.
+WHITE_SPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITE_SPACE) + "]"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -39,9 +46,14 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
+def strip_space(text: Column | str) -> Column:
+    """Remove Unicode white space (not only U+0020) from both ends."""
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
+
+
 def fold(text: Column | str) -> Column:
     """Remove Unicode white space at both ends and lower-case, so spelling variants compare equal."""
-    return F.lower(F.regexp_replace(_col(text), _EDGE_SPACE, ""))
+    return F.lower(strip_space(text))
 
 
 def postcode_in(text: Column | str) -> Column:

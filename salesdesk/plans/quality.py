@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdesk import schemas
-from salesdesk.functions.expressions import POSTCODE, fold, postcode_in
+from salesdesk.functions.expressions import POSTCODE, WHITE_SPACE_CLASS, fold, postcode_in, strip_space
 from salesdesk.operators.keys import distinct_keys
 from salesdesk.operators.rules import Rule, split_by_rules
 from salesdesk.plans.reports import DEFAULT_CLIENT_COUNTRIES
@@ -23,7 +23,6 @@ AREAS = ("Games", "Finance", "HR", "Marketing", "IT")
 # Sales amounts at or above this are treated as entry errors.
 AMOUNT_LIMIT = 10_000_000
 
-_UNICODE_SPACE = r"(?U)\s"
 
 
 # --------------------------------------------------------------------------------------------
@@ -53,13 +52,13 @@ def staff_rules() -> list[Rule]:
 
 
 def _trimmed_email() -> Column:
-    return F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", "")
+    return strip_space("email")
 
 
 def traders_rules() -> list[Rule]:
     e = _trimmed_email()
     ats = F.size(F.split(e, "@")) - 1
-    malformed = (ats != 1) | e.startswith("@") | e.endswith("@") | e.rlike(_UNICODE_SPACE)
+    malformed = (ats != 1) | e.startswith("@") | e.endswith("@") | e.rlike(WHITE_SPACE_CLASS)
     return [
         ("email_missing", F.col("email").isNull() | (e == "")),
         ("email_malformed", malformed),

@@ -31,6 +31,10 @@ _COMMON = {
     "encoding": "UTF-8",
 }
 WRITE_OPTIONS = {**_COMMON, "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spark reads both an unquoted empty field and a quoted "" as null when nullValue is empty.  A
+# quoted "" is read as this private-use character instead and turned back into "" for text.
+EMPTY_MARK = "\ue000"
+
 READ_OPTIONS = {**_COMMON, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
 
 
@@ -50,12 +54,17 @@ def read_csv(
     quoted fields at the cost of reading each file in one task.
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
-    if schema is None:
-        return reader.csv(path)
     header = _header(spark, path, reader)
     text_schema = StructType([StructField(name, StringType()) for name in header])
-    raw = reader.schema(text_schema).option("enforceSchema", "false").csv(path)
-    return conform(raw, schema, strict=strict)
+    raw = reader.option("emptyValue", EMPTY_MARK).schema(text_schema).option("enforceSchema", "false").csv(path)
+    text_columns = set(header) if schema is None else {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    unmarked = raw.select(
+        *[
+            F.when(F.col(c) == EMPTY_MARK, F.lit("" if c in text_columns else None)).otherwise(F.col(c)).alias(c)
+            for c in header
+        ]
+    )
+    return unmarked if schema is None else conform(unmarked, schema, strict=strict)
 
 
 def _header(spark: SparkSession, path: str, reader) -> list[str]:

@@ -46,6 +46,7 @@ def read_deal_stream(
     """New deal files appearing in ``source`` as a streaming DataFrame with the declared schema."""
     reader = spark.readStream.schema(schemas.DEALS).format(fmt)
     if fmt == "csv":
+        # Typed CSV streams read a quoted "" as null, like an empty field.
         reader = reader.options(**READ_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
