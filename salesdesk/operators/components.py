@@ -3,8 +3,10 @@
 Nodes (e.g. callers) are linked through shared link values (e.g. companies they sold to).  Every
 node starts labelled with itself.  Each round sends the smallest label of a link's nodes to the
 link, takes the smallest label of a node's links back to the node, and then lets each node jump
-to its label's own label, which halves long chains.  Rounds repeat until no label moves.  Labels
-are checkpointed each round so the lineage, and the plan, stay one round deep.
+to its label's own label, which halves long chains.  Rounds repeat until no label moves.  Each
+round's labels are written as a Parquet table under the session's checkpoint folder and read
+back, so the lineage, and the plan, stay one round deep, a lost executor costs at most one
+round, and the planner sees the labels' real size when it picks join strategies.
 
 All steps are joins and ``min`` aggregations on ``(node, link)`` pairs that are made distinct
 first, so a link shared by many rows weighs only as much as its distinct nodes, and partial
@@ -16,6 +18,7 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +46,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or os.path.abspath(configured)
 
 
+class _Scratch:
+    """Tables written under one folder of this run, readable back and removable one by one."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def drop(self, name: str) -> None:
+        self._fs.delete(self._path(f"{self.root}/{name}"), True)
+
+
 def connected_groups(
     pairs: DataFrame,
     node: str,
@@ -52,27 +73,35 @@ def connected_groups(
     """``(node, group_id, group_size)`` for every node of ``pairs``: ``group_id`` is the smallest
     node of its connected component and ``group_size`` the number of nodes in it."""
     spark = pairs.sparkSession
-    checkpoint_dir(spark)
-    edges = pairs.select(F.col(node).alias("n"), F.col(link).alias("l")).where(
-        F.col("n").isNotNull() & F.col("l").isNotNull()
-    ).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    work = _Scratch(spark, f"{checkpoint_dir(spark).rstrip('/')}/components-{uuid.uuid4().hex}")
+    edges = work.table(
+        pairs.select(F.col(node).alias("n"), F.col(link).alias("l"))
+        .where(F.col("n").isNotNull() & F.col("l").isNotNull())
+        .distinct(),
+        "edges",
+    )
+    labels = work.table(edges.select("n").distinct().withColumn("label", F.col("n")), "labels-0")
 
     for round_no in range(1, max_rounds + 1):
-        link_label = edges.join(labels, "n").groupBy("l").agg(F.min("label").alias("ll"))
-        offered = edges.join(link_label, "l").groupBy("n").agg(F.min("ll").alias("offer"))
-        moved = labels.join(offered, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+        # Each pair carries its node's label; a link takes the smallest label among its nodes.
+        tagged = edges.join(labels, "n")
+        link_label = tagged.groupBy("l").agg(F.min("label").alias("ll"))
+        # A node takes the smallest label among its links (never more than its own label,
+        # since each link's label already counts the node).
+        moved = tagged.join(link_label, "l").groupBy("n").agg(
+            F.min("label").alias("old"), F.min("ll").alias("label")
         )
+        # Pointer jumping: a node adopts its label's label when that is smaller.
         parent = moved.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
-        jumped = moved.join(parent, moved["label"] == parent["p"], "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = jumped
+        jumped = work.table(
+            moved.join(parent, moved["label"] == parent["p"], "left").select(
+                "n", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+            ),
+            f"labels-{round_no}",
+        )
+        work.drop(f"labels-{round_no - 1}")
+        changed = jumped.where(F.col("label") != F.col("old")).count()
+        labels = jumped.select("n", "label")
         log.info("components round %d: %d labels moved", round_no, changed)
         if changed == 0:
             break
