@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdesk.functions.expressions import fold, percent, ratio, utc_hour, utc_month, utc_weekday
+from salesdesk.functions.expressions import fold, percent, ratio, utc_date, utc_hour, utc_month, utc_weekday
 from salesdesk.operators.components import connected_groups
 from salesdesk.operators.distinct import distinct_per_group
 from salesdesk.operators.ranking import top_per_group
@@ -207,6 +207,89 @@ SELECT * FROM r WHERE rank <= 3
 """
 
 
+# Country names and abbreviations seen in deliveries, folded, with the country they stand for.
+COUNTRY_ALIASES = {
+    "nl": "netherlands",
+    "the netherlands": "netherlands",
+    "holland": "netherlands",
+    "nederland": "netherlands",
+    "be": "belgium",
+    "belgië": "belgium",
+    "belgique": "belgium",
+    "de": "germany",
+    "deutschland": "germany",
+    "fr": "france",
+    "lu": "luxembourg",
+    "uk": "united kingdom",
+    "gb": "united kingdom",
+}
+
+
+def canonical_country(country: str = "country"):
+    """The folded country with known aliases resolved (``"NL "`` and ``"Deutschland"`` become
+    ``"netherlands"`` and ``"germany"``); a literal map, so it stays a plain expression."""
+    folded = fold(country)
+    aliases = F.create_map(*[F.lit(x) for pair in COUNTRY_ALIASES.items() for x in pair])
+    return F.coalesce(F.try_element_at(aliases, folded), folded)
+
+
+def units_per_canonical_country(deals: DataFrame) -> DataFrame:
+    """Deal rows and units per canonical country, with the raw spellings that fed each."""
+    per_spelling = deals.groupBy("country").agg(F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units"))
+    return per_spelling.groupBy(canonical_country("country").alias("country")).agg(
+        F.sum("_rows").alias("deal_rows"),
+        F.sum("_units").alias("units"),
+        F.sort_array(F.collect_list("country")).alias("spellings"),
+    )
+
+
+def canonical_country_units(spark: SparkSession, folder: str) -> DataFrame:
+    (deals,) = read_tables(spark, folder, "deals")
+    return units_per_canonical_country(deals)
+
+
+def _canonical_sql(col: str) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in COUNTRY_ALIASES.items())
+    folded = fold_sql(col)
+    return f"CASE {folded} {cases} ELSE {folded} END"
+
+
+CANONICAL_COUNTRY_UNITS_SQL = f"""
+WITH s AS (SELECT country, count(*) AS n, sum(quantity) AS u FROM deals GROUP BY country)
+SELECT {_canonical_sql('country')} AS country, CAST(sum(n) AS BIGINT) AS deal_rows, CAST(sum(u) AS BIGINT) AS units,
+  coalesce(list_sort(list(country) FILTER (WHERE country IS NOT NULL)), []::VARCHAR[]) AS spellings
+FROM s GROUP BY 1
+"""
+
+
+def activity_span(deals: DataFrame) -> DataFrame:
+    """Per caller: first and last UTC sale date, days with at least one sale, deal rows and units."""
+    per_day = deals.groupBy("caller_id", utc_date("sold_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units")
+    )
+    return per_day.groupBy("caller_id").agg(
+        F.min("day").alias("first_sale_date"),
+        F.max("day").alias("last_sale_date"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("_rows").alias("deal_rows"),
+        F.sum("_units").alias("units"),
+    )
+
+
+def caller_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    (deals,) = read_tables(spark, folder, "deals")
+    return activity_span(deals)
+
+
+CALLER_ACTIVITY_SPAN_SQL = """
+SELECT caller_id, min(CAST(timezone('UTC', sold_at) AS DATE)) AS first_sale_date,
+  max(CAST(timezone('UTC', sold_at) AS DATE)) AS last_sale_date,
+  count(DISTINCT CAST(timezone('UTC', sold_at) AS DATE)) AS active_days,
+  count(*) AS deal_rows, CAST(sum(quantity) AS BIGINT) AS units
+FROM deals GROUP BY caller_id
+"""
+
+
 # --------------------------------------------------------------------------------------------
 # Success rates and sales amounts
 
@@ -467,6 +550,7 @@ def segments(activity: DataFrame, staff: DataFrame, k: int = 4, seed: int = 7) -
     standardised so no unit dominates.  Employees missing a feature are left out.  Returns the
     features and the segment number; segment numbers carry no order.
     """
+    from pyspark import StorageLevel
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
@@ -490,7 +574,13 @@ def segments(activity: DataFrame, staff: DataFrame, k: int = 4, seed: int = 7) -
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled).transform(
         assembled
     )
-    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment").fit(scaled)
+    # k-means passes over the features once per iteration; keep them (one row per employee)
+    # instead of re-running the aggregations and the join each time.
+    scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment").fit(scaled)
+    finally:
+        scaled.unpersist()
     return model.transform(scaled).select(
         "id", "calls_made", "success_rate", "sales_amount", F.col("segment").cast("int").alias("segment")
     )
