@@ -125,9 +125,27 @@ def test_caller_company_groups_match_union_find(spark, odd_dir, small_dir, which
     assert got == _brute_components(pairs)
 
 
-def test_segments_cover_every_complete_employee(spark, small_dir):
-    seg = I.employee_segments(spark, small_dir)
-    rows = seg.collect()
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_segments_cover_every_complete_employee_and_separate_them(spark, odd_dir, small_dir, which):
+    import numpy as np
+
+    folder = odd_dir if which == "odd" else small_dir
+    rows = I.employee_segments(spark, folder).collect()
     assert rows and {r.segment for r in rows} <= set(range(4))
     assert len({r.id for r in rows}) == len(rows)
-    assert all(r.calls_made is not None and r.sales_amount is not None for r in rows)
+
+    # Every employee with all three features is segmented.
+    a = spark.read.parquet(f"{folder}/activity.parquet").groupBy("id").agg(
+        F.sum("calls_made").alias("m"), F.sum("calls_successful").alias("s")
+    )
+    st = spark.read.parquet(f"{folder}/staff.parquet").groupBy("id").agg(F.max("sales_amount").alias("amt"))
+    complete = a.join(st, "id").where("m IS NOT NULL AND m <> 0 AND s IS NOT NULL AND amt IS NOT NULL")
+    assert {r.id for r in rows} == {r.id for r in complete.collect()}
+
+    # Four segments hold the standardised points much tighter than one cluster would.
+    x = np.array([[r.calls_made, r.success_rate, r.sales_amount] for r in rows], dtype=float)
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = np.array([r.segment for r in rows])
+    within = sum(((z[labels == k] - z[labels == k].mean(axis=0)) ** 2).sum() for k in set(labels))
+    total = ((z - z.mean(axis=0)) ** 2).sum()
+    assert within < 0.6 * total

@@ -93,6 +93,7 @@ def test_fold_trims_unicode_space_and_lowers(spark):
 
 
 def test_lenient_typing_rule(spark):
+    # Made-up text counts, some of them junk.
     raw = spark.createDataFrame(
         [("1", "IT", " 7", "+3"), ("2", "HR", "1.5", "12.0"), ("3", None, "", "-"), ("4", "IT", "-4", "99999999999999999999")],
         "id string, area string, calls_made string, calls_successful string",

@@ -47,6 +47,7 @@ def test_read_csv_binds_columns_by_header_name(spark, workdir):
 
 def test_read_csv_strict_fails_and_lenient_nulls_junk(spark, workdir):
     path = os.path.join(workdir, "junk.csv")
+    # Made-up counts spoiled the way a hand-edited export might be.
     with open(path, "w") as f:
         f.write("id,area,calls_made,calls_successful\n1,IT,1.5, 7\n2,HR,-,+3\n3,HR,,12.0\n")
     with pytest.raises(Exception):

@@ -139,6 +139,7 @@ def test_full_address_keeps_the_town(tables):
 
 
 def _clients(spark, countries):
+    # Made-up clients with invented e-mail addresses.
     rows = [(i, "Name", "Surname", f"c{i}@example.test", c) for i, c in enumerate(countries, 1)]
     return spark.createDataFrame(rows, schemas.TRADERS)
 
