@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesdesk import schemas
 from salesdesk.functions.expressions import utc_date
 from salesdesk.operators.ranking import best_per_group, top_per_group
-from salesdesk.plans.quality import deals_rules, with_known_caller
+from salesdesk.plans.quality import deals_rules, known_callers, with_known_caller
 from salesdesk.plans.reports import area_copies
 from salesdesk.operators.rules import first_broken
 from salesdesk.sources.csv import READ_OPTIONS
@@ -163,7 +163,8 @@ def quarantine_deals(
     Callers are checked against the distinct activity ids (a stream-static join).  Both tables
     get one ``batch_id=<n>`` folder per micro-batch, written from one cached batch.
     """
-    flagged = with_known_caller(stream, activity)
+    # The static side is reduced to distinct ids once and kept, not rescanned every micro-batch.
+    flagged = with_known_caller(stream, activity, ids=known_callers(activity).cache())
     tagged = flagged.withColumn("reason", first_broken(deals_rules(F.col("_known")))).drop("_known")
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -146,3 +146,53 @@ def test_deals_are_aggregated_before_the_join(spark, small_dir):
 def test_client_extract_never_reads_card_numbers(spark, small_dir):
     plan = _plan(reports.client_data_report(spark, small_dir))
     assert "cc_n" not in plan and "first_name" not in plan
+
+
+def test_no_query_pairs_all_rows(spark, small_dir):
+    from tests.test_oracle import CASES
+
+    for build, _ in CASES:
+        plan = _plan(build(spark, small_dir))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, build.__name__
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        reports.top_products_netherlands_report,
+        reports.best_salesperson_report,
+        reports.best_salesperson_by_units_from,
+        reports.best_salesperson_by_employee,
+        variants.top_products_every_country,
+        variants.top_products_netherlands_folded,
+        insights.country_department_units,
+        insights.product_share_by_department,
+        insights.monthly_department_units,
+        insights.employee_scorecard,
+        quality.orphan_deal_callers,
+    ],
+)
+def test_deal_sums_aggregate_before_joining(spark, small_dir, build):
+    """The deal scan must reach a partial aggregate before any join or shuffle."""
+    plan = build(spark, small_dir)._jdf.queryExecution().sparkPlan()
+
+    def walk(node, above):
+        name = node.nodeName()
+        if name.startswith("Scan") or name == "FileSourceScanExec" or "FileScan" in node.toString().split("\n")[0]:
+            if "deals.parquet" in node.toString():
+                return [above]
+            return []
+        found = []
+        children = node.children()
+        for i in range(children.size()):
+            found += walk(children.apply(i), above + [name])
+        return found
+
+    paths = walk(plan, [])
+    assert paths, "no deal scan found"
+    for path in paths:
+        # Walk upwards from the scan: a HashAggregate must come before any join or exchange.
+        for name in reversed(path):
+            if name in ("HashAggregate", "ObjectHashAggregate"):
+                break
+            assert "Join" not in name and "Exchange" not in name, (build.__name__, path)
