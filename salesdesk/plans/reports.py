@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdesk.functions.expressions import percent, split_address_two_token
+from salesdesk.functions.expressions import fold, percent, split_address_two_token
 from salesdesk.operators.keys import with_copies
 from salesdesk.operators.ranking import best_per_group, top_k, top_per_group
 from salesdesk.plans.sql import pct_sql
@@ -353,8 +353,6 @@ def client_extract(
     ``folded=True`` also matches country spellings that differ only in case or surrounding white
     space (the stored spelling is output).
     """
-    from salesdesk.functions.expressions import fold
-
     clients = drop_sensitive(traders.join(financials, "id"))
     if folded:
         wanted = [fold(F.lit(c)) for c in countries]

@@ -20,6 +20,7 @@ from salesdesk.plans.reports import (
     filter_data,
     keep_values,
     rename_columns,
+    units_by_area,
     with_success_rate,
 )
 from salesdesk.plans.sql import pct_sql
@@ -154,8 +155,6 @@ FROM activity GROUP BY area
 def product_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Every (area, product) with its units over all countries and its rank within the area
     (descending, ties shared, gaps after ties), without a cut."""
-    from salesdesk.plans.reports import units_by_area
-
     deals, activity = read_tables(spark, folder, "deals", "activity")
     units = units_by_area(deals, activity, ["product_sold"]).select("area", "product_sold", "units")
     return rank_within(units, ["area"], "units")
