@@ -7,6 +7,8 @@ Command line::
         --filename clients.csv --countries "United Kingdom" Netherlands
     python -m salesdesk.jobs report it_data --input activity=A.csv --input staff=S.csv --out OUT --param area=HR
     python -m salesdesk.jobs quarantine deals --input deals=D.csv --input activity=A.csv --out OUT
+    python -m salesdesk.jobs stream top_products --source LANDING --out TABLE --checkpoint CKPT \
+        --input activity=A.parquet [--once]
 
 Inputs are headed CSV read with the declared schemas (or Parquet with ``--format parquet``).
 Each report is published as exactly one named CSV file in its own folder under ``--out``.
@@ -32,6 +34,7 @@ from pyspark.sql.types import (
 from salesdesk import schemas
 from salesdesk.plans import quality, reports
 from salesdesk.sources.csv import publish_csv, read_csv, write_csv
+from salesdesk.streaming import deals as streams
 
 log = logging.getLogger("salesdesk.jobs")
 
@@ -236,6 +239,64 @@ def csv_roundtrip(df: DataFrame, path: str, schema: StructType) -> DataFrame:
     return read_csv(df.sparkSession, path, schema)
 
 
+# --------------------------------------------------------------------------------------------
+# Streaming
+
+
+# Streaming jobs by name: the static tables each needs, and how to start it.
+STREAM_JOBS = {
+    "land": ((), lambda st, statics, out, ckpt, once: streams.land_deals(st, out, ckpt, once)),
+    "dedup": ((), lambda st, statics, out, ckpt, once: streams.dedup_deals(st, out, ckpt, once=once)),
+    "quarantine": (
+        ("activity",),
+        lambda st, statics, out, ckpt, once: streams.quarantine_deals(st, statics[0], *out.split(",", 1), ckpt, once),
+    ),
+    "country_department_units": (
+        ("activity",),
+        lambda st, statics, out, ckpt, once: streams.country_department_units(st, statics[0], out, ckpt, once),
+    ),
+    "top_products": (
+        ("activity",),
+        lambda st, statics, out, ckpt, once: streams.top_products(st, statics[0], out, ckpt, once=once),
+    ),
+    "best_salesperson": (
+        ("staff",),
+        lambda st, statics, out, ckpt, once: streams.best_salesperson(st, statics[0], out, ckpt, once),
+    ),
+    "hourly_country_units": ((), lambda st, statics, out, ckpt, once: streams.hourly_country_units(st, out, ckpt, once)),
+    "daily_units": ((), lambda st, statics, out, ckpt, once: streams.daily_units_watermarked(st, out, ckpt, once=once)),
+    "caller_running_totals": (
+        (),
+        lambda st, statics, out, ckpt, once: streams.caller_running_totals(st, out, ckpt, once),
+    ),
+}
+
+
+def run_stream(
+    spark: SparkSession,
+    job: str,
+    source: str,
+    out: str,
+    checkpoint: str,
+    inputs: Mapping[str, str] | None = None,
+    fmt: str = "csv",
+    source_format: str = "parquet",
+    once: bool = False,
+):
+    """Start streaming ``job`` over deal files landing in ``source``; with ``once`` process what
+    has landed and return, otherwise run until stopped.  ``out`` names the published table (the
+    quarantine job takes ``clean,quarantine``)."""
+    needed, start = STREAM_JOBS[job]
+    statics = [read_input(spark, t, (inputs or {})[t], fmt) for t in needed]
+    stream = streams.read_deal_stream(spark, source, source_format)
+    query = start(stream, statics, out, checkpoint, once)
+    log.info("streaming job %s started from %s into %s", job, source, out)
+    if once:
+        return streams.run(query)
+    query.awaitTermination()
+    return query
+
+
 # --------------------------------------------------------------------------------------------
 # Command line
 
@@ -278,6 +339,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     q.add_argument("--input", action="append", required=True, help="table=path")
     q.add_argument("--out", required=True)
 
+    st = sub.add_parser("stream", help="run a streaming job over deal files landing in a folder")
+    st.add_argument("job", choices=sorted(STREAM_JOBS))
+    st.add_argument("--source", required=True, help="folder where deal files land")
+    st.add_argument("--source-format", default="parquet", choices=["csv", "parquet"])
+    st.add_argument("--out", required=True, help="table (or clean,quarantine tables) to publish")
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--input", action="append", help="static table=path (activity or staff)")
+    st.add_argument("--once", action="store_true", help="process what has landed, then stop")
+
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     from salesdesk.session import build_session
@@ -290,8 +360,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif args.command == "report":
         params = {k: (int(v) if v.lstrip("-").isdigit() else v) for k, v in _pairs(args.param).items()}
         run_report(spark, args.name, _pairs(args.input), args.out, args.format, **params)
-    else:
+    elif args.command == "quarantine":
         run_quarantine(spark, args.table, _pairs(args.input), args.out, args.format)
+    else:
+        run_stream(spark, args.job, args.source, args.out, args.checkpoint, _pairs(args.input), args.format,
+                   args.source_format, args.once)
     return 0
 
 

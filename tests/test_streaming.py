@@ -116,3 +116,19 @@ def test_daily_watermarked_stream_finalises_closed_days(spark, tables, workdir):
     assert got and Counter(got) <= Counter(rows_of(want))
     last = deals.agg(F.max(utc_date("sold_at"))).first()[0]
     assert max(r[0] for r in got) < last
+
+
+def test_command_line_streaming_job_resumes(spark, tables, workdir):
+    from salesdesk import jobs
+
+    deals, activity, _ = tables
+    activity_path = os.path.join(workdir, "activity.parquet")
+    activity.write.parquet(activity_path)
+    landing, out, ckpt = (os.path.join(workdir, n) for n in ("landing", "units", "ckpt"))
+    half = F.month(utc_month("sold_at")) <= 6
+    for part in (deals.where(half), deals.where(~half)):
+        part.repartition(1).write.mode("append").parquet(landing)
+        args = ["--format", "parquet", "stream", "country_department_units", "--source", landing, "--out", out,
+                "--checkpoint", ckpt, "--input", f"activity={activity_path}", "--once"]
+        assert jobs.main(args) == 0
+    _same(S.read_latest(spark, out), insights.country_department_units_of(deals, activity))
