@@ -158,3 +158,12 @@ def test_command_line_runs_a_report(spark, odd_dir, workdir):
     )
     assert code == 0
     assert os.listdir(os.path.join(out, "department_breakdown")) == ["dataset_exercise3.csv"]
+
+
+def test_read_csv_accepts_windows_line_ends_and_quoted_commas(spark, workdir):
+    path = os.path.join(workdir, "staff.csv")
+    # Made-up staff rows written with CRLF line ends.
+    with open(path, "w", newline="") as f:
+        f.write('id,name,address,sales_amount\r\n1,Ada,"Kade 1, 1000 AA, Dorp",10.50\r\n2,Bo,,\r\n')
+    rows = sorted(tuple(r) for r in read_csv(spark, path, schemas.STAFF).collect())
+    assert rows == [(1, "Ada", "Kade 1, 1000 AA, Dorp", Decimal("10.50")), (2, "Bo", None, None)]
