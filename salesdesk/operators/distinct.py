@@ -1,10 +1,12 @@
-"""Distinct counts per group: a fixed-size sketch for large groups, an exact count for small ones.
-
-``approx_count_distinct`` (HyperLogLog++) keeps a few kilobytes per group no matter how many rows
-the group has, and merges partial sketches before the shuffle, so it is cheap over the whole
-history.  Its estimate can be off by one or two even for small groups, where readers notice, so
-groups whose estimate falls under ``exact_below`` are recounted exactly from their distinct
-``(keys, value)`` pairs; those groups are small by construction.
+"""Distinct counts per group: a bounded sketch for large groups, an exact count for small ones.
+
+Each group is summarised by a DataSketches HyperLogLog sketch (``hll_sketch_agg``): partial
+sketches are built in every map task and only they are shuffled, never the rows.  A sketch holds
+at most about ``2**lg_k / 2`` bytes however many rows its group has, and stays a short list of
+hashes while the group is small, so many small groups cost little.  With ``lg_k=14`` the relative
+standard error is about 0.8%.  A sketch estimate can still be off by one for a handful of values,
+where readers notice, so groups whose estimate falls under ``exact_below`` are recounted exactly
+from their distinct ``(keys, value)`` pairs; those groups are small by construction.
 """
 
 from __future__ import annotations
@@ -26,12 +28,13 @@ def distinct_per_group(
     keys: Sequence[str],
     value: str,
     name: str,
-    rsd: float = 0.01,
+    lg_k: int = 14,
     exact_below: int = 1000,
 ) -> DataFrame:
-    """Number of distinct non-null ``value`` per ``keys``: estimated within ``rsd`` relative
-    standard error, and exact for every group whose estimate is under ``exact_below``."""
-    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_estimate"))
+    """Number of distinct non-null ``value`` per ``keys``: estimated by a sketch of ``2**lg_k``
+    buckets, and exact for every group whose estimate is under ``exact_below``."""
+    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    estimates = df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias("_estimate"))
     small = estimates.where(F.col("_estimate") < exact_below).select(*keys)
     rows = df.select(*keys, value).where(F.col(value).isNotNull())
     in_small = rows.join(small, _same_keys(rows, small, keys), "left_semi")
