@@ -16,34 +16,14 @@ aggregation runs before every shuffle.
 from __future__ import annotations
 
 import logging
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
+from salesdesk.session import checkpoint_dir
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder (``spark.checkpoint.dir``), used to cut lineage.
-
-    On a local master with none configured, a fresh folder is made and set; on a cluster a
-    missing setting is an error, because a machine-local folder would not survive lost executors.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
-        configured = tempfile.mkdtemp(prefix="salesdesk-checkpoints-")
-        log.info("no checkpoint folder configured; using %s", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or os.path.abspath(configured)
+log = logging.getLogger(__name__)
 
 
 class _Scratch:
