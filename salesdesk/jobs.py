@@ -313,6 +313,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="salesdesk", description=__doc__.splitlines()[0])
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
     parser.add_argument("--master", default=None)
+    parser.add_argument("--shuffle-partitions", type=int, default=None, help="about largest shuffle bytes / 256 MB")
     sub = parser.add_subparsers(dest="command", required=True)
 
     s = sub.add_parser("sales-data", help="run the six telesales reports")
@@ -352,7 +353,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     from salesdesk.session import build_session
 
-    spark = build_session("salesdesk-" + args.command, master=args.master)
+    spark = build_session("salesdesk-" + args.command, master=args.master, shuffle_partitions=args.shuffle_partitions)
     if args.command == "sales-data":
         run_all(spark, args.activity, args.staff, args.deals, args.out, args.format)
     elif args.command == "client-data":

@@ -2,7 +2,10 @@
 
 Adaptive execution re-plans joins and partition counts from runtime sizes: a join side is
 broadcast only when its measured shuffle output is under the broadcast threshold, skewed join
-partitions are split, and small shuffle partitions are coalesced.  Streaming state lives in
+partitions are split, and small shuffle partitions are coalesced towards 256 MB.  Adaptive
+execution can merge shuffle partitions but not split ordinary ones, so the shuffle partition
+count should be sized for the largest shuffle: about its bytes / 256 MB (tens of thousands for
+inputs of around 100 TB); smaller stages are coalesced down automatically.  Streaming state lives in
 RocksDB on local disk instead of the JVM heap, so state that grows with the number of callers
 does not crowd executors.
 """
@@ -21,6 +24,7 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,11 +35,21 @@ DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "salesdesk", master: str | None = None, **overrides: str) -> SparkSession:
-    """Get or create a session with :data:`DEFAULTS`, then ``overrides`` (dots as ``__``)."""
+def build_session(
+    app_name: str = "salesdesk",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    **overrides: str,
+) -> SparkSession:
+    """Get or create a session with :data:`DEFAULTS`, then ``overrides`` (dots as ``__``).
+
+    ``shuffle_partitions`` sets ``spark.sql.shuffle.partitions`` (see the module notes).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in DEFAULTS.items():
         builder = builder.config(key, value)
     for key, value in overrides.items():
