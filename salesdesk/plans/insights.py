@@ -290,6 +290,59 @@ FROM deals GROUP BY caller_id
 """
 
 
+def calls_vs_deals(activity: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per employee id of activity or deals: successful calls reported in activity against deal
+    rows logged in deals (each successful call should be one sale), and the gap between them."""
+    reported = activity.groupBy("id").agg(F.sum("calls_successful").alias("calls_successful"))
+    logged = deals.groupBy(F.col("caller_id").alias("id")).agg(F.count(F.lit(1)).alias("deal_rows"))
+    both = reported.join(logged, "id", "full")
+    deal_rows = F.coalesce("deal_rows", F.lit(0).cast("bigint"))
+    return both.select(
+        "id", "calls_successful", deal_rows.alias("deal_rows"), (deal_rows - F.col("calls_successful")).alias("gap")
+    )
+
+
+def successful_calls_vs_deals(spark: SparkSession, folder: str) -> DataFrame:
+    activity, deals = read_tables(spark, folder, "activity", "deals")
+    return calls_vs_deals(activity, deals)
+
+
+SUCCESSFUL_CALLS_VS_DEALS_SQL = """
+WITH r AS (SELECT id, CAST(sum(calls_successful) AS BIGINT) AS calls_successful FROM activity GROUP BY id),
+l AS (SELECT caller_id AS id, count(*) AS deal_rows FROM deals GROUP BY caller_id)
+SELECT coalesce(r.id, l.id) AS id, r.calls_successful, coalesce(l.deal_rows, 0) AS deal_rows,
+  coalesce(l.deal_rows, 0) - r.calls_successful AS gap
+FROM r FULL JOIN l ON r.id = l.id
+"""
+
+
+def accounts(deals: DataFrame) -> DataFrame:
+    """Per company called (exact name): distinct callers, deal rows, units, the countries it was
+    recorded under and its first and last sale."""
+    named = deals.where(F.col("company").isNotNull())
+    return named.groupBy("company").agg(
+        F.count_distinct("caller_id").alias("callers"),
+        F.count(F.lit(1)).alias("deal_rows"),
+        F.sum("quantity").alias("units"),
+        F.sort_array(F.collect_set("country")).alias("countries"),
+        F.min("sold_at").alias("first_sold_at"),
+        F.max("sold_at").alias("last_sold_at"),
+    )
+
+
+def company_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    (deals,) = read_tables(spark, folder, "deals")
+    return accounts(deals)
+
+
+COMPANY_ACCOUNTS_SQL = """
+SELECT company, count(DISTINCT caller_id) AS callers, count(*) AS deal_rows, CAST(sum(quantity) AS BIGINT) AS units,
+  coalesce(list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)), []::VARCHAR[]) AS countries,
+  min(sold_at) AS first_sold_at, max(sold_at) AS last_sold_at
+FROM deals WHERE company IS NOT NULL GROUP BY company
+"""
+
+
 # --------------------------------------------------------------------------------------------
 # Success rates and sales amounts
 
