@@ -85,12 +85,30 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def _replace(spark: SparkSession, fs, local: bool, source, target) -> None:
+    """Move ``source`` to ``target`` in one step, replacing an earlier ``target``."""
+    jvm = spark.sparkContext._jvm
+    if local:
+        # A rename on the raw local file system is a POSIX rename, which replaces atomically.
+        moved = fs.rename(source, target)
+    else:
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+        )
+        options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        context.rename(source, target, options)
+        moved = True
+    if not moved:
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
 def publish_csv(df: DataFrame, folder: str, filename: str, ordered: bool = False) -> str:
     """Publish ``df`` as exactly one headed CSV file ``folder/filename``.
 
     The rows are written by one task into a uniquely named staging folder inside ``folder``;
-    the single part file is then renamed to ``filename`` (replacing an older one) and the
-    staging folder is removed, also when the write fails.  Other files in ``folder`` are left
+    the single part file is then renamed to ``filename`` in one step that replaces an older one,
+    and the staging folder is removed, also when the write fails.  Other files in ``folder`` are left
     alone, and two publishes into different folders cannot collide.
 
     ``ordered=True`` keeps the row order of a sorted ``df`` (``coalesce`` concatenates its sorted
@@ -111,10 +129,7 @@ def publish_csv(df: DataFrame, folder: str, filename: str, ordered: bool = False
         parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-        if mover.exists(target):
-            mover.delete(target, False)
-        if not mover.rename(parts[0], target):
-            raise RuntimeError(f"could not move {parts[0]} to {target}")
+        _replace(df.sparkSession, mover, checksummed, parts[0], target)
         log.info("published %s", target.toString())
     finally:
         fs.delete(staging, True)
