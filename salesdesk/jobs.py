@@ -369,5 +369,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def sales_data_command(argv: Sequence[str] | None = None) -> int:
+    """``sales-data --activity A --staff S --deals D --out OUT``: the six telesales reports."""
+    import sys
+
+    return main(["sales-data", *(sys.argv[1:] if argv is None else argv)])
+
+
 if __name__ == "__main__":
     raise SystemExit(main())
