@@ -167,3 +167,16 @@ def test_read_csv_accepts_windows_line_ends_and_quoted_commas(spark, workdir):
         f.write('id,name,address,sales_amount\r\n1,Ada,"Kade 1, 1000 AA, Dorp",10.50\r\n2,Bo,,\r\n')
     rows = sorted(tuple(r) for r in read_csv(spark, path, schemas.STAFF).collect())
     assert rows == [(1, "Ada", "Kade 1, 1000 AA, Dorp", Decimal("10.50")), (2, "Bo", None, None)]
+
+
+def test_zero_padded_text_ids_join_once_typed(spark, workdir):
+    from salesdesk.plans import reports
+
+    a_path, s_path = os.path.join(workdir, "a.csv"), os.path.join(workdir, "s.csv")
+    # Made-up rows: the same employee written as "01" in one file and "1" in the other.
+    with open(a_path, "w") as f:
+        f.write("id,area,calls_made,calls_successful\n01,IT,10,9\n")
+    with open(s_path, "w") as f:
+        f.write("id,name,address,sales_amount\n1,Ada,,5.00\n")
+    activity, staff = read_csv(spark, a_path, schemas.ACTIVITY), read_csv(spark, s_path, schemas.STAFF)
+    assert [r.id for r in reports.department_top_sellers(activity, staff).collect()] == [1]
