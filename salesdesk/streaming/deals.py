@@ -10,8 +10,10 @@ Sinks:
   whose commit log makes each micro-batch land exactly once.
 * Continuously updated results (totals and rankings) use ``foreachBatch``.  Each micro-batch
   writes the current result into its own ``batch_id=<n>`` folder of the published table; a
-  retried batch rewrites only its own folder.  :func:`read_latest` reads the newest complete
-  snapshot and :func:`read_upserts` folds an update log into current rows.
+  retried batch rewrites only its own folder, and a run keeps only its last two snapshots.
+  :func:`read_latest` reads the newest complete snapshot and :func:`read_upserts` folds an
+  update log (per-caller totals, where each batch holds only the callers it changed) into
+  current rows.
 
 Stateful operators keep their state in the checkpoint (RocksDB when the session uses
 :mod:`salesdesk.session`).  Group spaces are bounded: departments, countries, products and hours
@@ -113,13 +115,34 @@ def daily_units_watermarked(
 # foreachBatch sinks
 
 
-def _snapshot_writer(table: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df):
+def _snapshot_writer(table: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df, keep: int | None = 2):
+    """Write each micro-batch's result as ``table/batch_id=<n>``.
+
+    With ``keep``, snapshots this run wrote more than ``keep`` batches ago are removed, so a
+    long-running job does not pile up folders; readers take the newest complete one.  Folders of
+    earlier runs are left alone.  ``keep=None`` keeps every batch (an update log).
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        path = f"{table.rstrip('/')}/batch_id={batch_id}"
+        finish(batch).write.mode("overwrite").parquet(path)
+        if keep is None:
+            return
+        if path not in written:
+            written.append(path)
+        while len(written) > keep:
+            _remove(batch.sparkSession, written.pop(0))
 
     return write
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def _list_batches(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
@@ -260,7 +283,7 @@ def caller_running_totals(stream: DataFrame, table: str, checkpoint: str, once:
     totals = stream.groupBy("caller_id").agg(
         F.count(F.lit(1)).alias("deal_rows"), F.sum("quantity").alias("units"), F.max("sold_at").alias("last_sold_at")
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(_snapshot_writer(table))
+    writer = totals.writeStream.outputMode("update").foreachBatch(_snapshot_writer(table, keep=None))
     return _start(writer, checkpoint, once)
 
 

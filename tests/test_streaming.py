@@ -132,3 +132,15 @@ def test_command_line_streaming_job_resumes(spark, tables, workdir):
                 "--checkpoint", ckpt, "--input", f"activity={activity_path}", "--once"]
         assert jobs.main(args) == 0
     _same(S.read_latest(spark, out), insights.country_department_units_of(deals, activity))
+
+
+def test_snapshots_of_one_run_are_pruned(spark, tables, workdir):
+    deals, activity, _ = tables
+    landing = os.path.join(workdir, "landing")
+    quarter = F.ceil(F.month(utc_month("sold_at")) / 3)
+    for q in (1, 2, 3, 4):
+        deals.where(quarter == q).repartition(1).write.mode("append").parquet(landing)
+    stream = S.read_deal_stream(spark, landing, max_files_per_trigger=1)
+    S.run(S.country_department_units(stream, activity, f"{workdir}/units", f"{workdir}/ckpt"))
+    assert sorted(os.listdir(f"{workdir}/units")) == ["batch_id=2", "batch_id=3"]
+    _same(S.read_latest(spark, f"{workdir}/units"), insights.country_department_units_of(deals, activity))
