@@ -134,3 +134,16 @@ def publish_csv(df: DataFrame, folder: str, filename: str, ordered: bool = False
     finally:
         fs.delete(staging, True)
     return target.toString()
+
+
+# Helpers under the names that existing report scripts call, so they can switch over unchanged.
+
+
+def read_dataset(spark: SparkSession, file_name: str) -> DataFrame:
+    """A headed CSV file with every column as text, named from its header."""
+    return read_csv(spark, file_name)
+
+
+def write_csv_to_location(df: DataFrame, location: str, filename: str) -> None:
+    """Publish ``df`` as the single headed CSV file ``location/filename`` (see :func:`publish_csv`)."""
+    publish_csv(df, location, filename)

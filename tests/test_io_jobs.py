@@ -180,3 +180,19 @@ def test_zero_padded_text_ids_join_once_typed(spark, workdir):
         f.write("id,name,address,sales_amount\n1,Ada,,5.00\n")
     activity, staff = read_csv(spark, a_path, schemas.ACTIVITY), read_csv(spark, s_path, schemas.STAFF)
     assert [r.id for r in reports.department_top_sellers(activity, staff).collect()] == [1]
+
+
+def test_script_helpers_read_text_and_publish_one_file(spark, workdir):
+    from salesdesk.sources import read_dataset, write_csv_to_location
+
+    path = os.path.join(workdir, "activity.csv")
+    # Made-up activity rows.
+    with open(path, "w") as f:
+        f.write("id,area,calls_made,calls_successful\n1,IT,10,9\n2,HR,,\n")
+    df = read_dataset(spark, path)
+    assert df.dtypes == [("id", "string"), ("area", "string"), ("calls_made", "string"), ("calls_successful", "string")]
+    write_csv_to_location(df, os.path.join(workdir, "out"), "copy.csv")
+    assert os.listdir(os.path.join(workdir, "out")) == ["copy.csv"]
+    assert sorted(tuple(r) for r in read_dataset(spark, os.path.join(workdir, "out", "copy.csv")).collect()) == [
+        ("1", "IT", "10", "9"), ("2", "HR", None, None)
+    ]
