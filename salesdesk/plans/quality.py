@@ -108,10 +108,20 @@ def with_known_caller(
 
 
 def split_deals(deals: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantined)`` deal rows for the product and salesperson reports."""
-    flagged = with_known_caller(deals, activity)
-    clean, bad = split_by_rules(flagged, deals_rules(F.col("_known")))
-    return clean.drop("_known"), bad.drop("_known")
+    """``(clean, quarantined)`` deal rows for the product and salesperson reports.
+
+    Deals of unknown callers are found with a left-anti join and the rest with a left-semi join,
+    both against the raw activity ids: these joins never multiply rows, so the ids need no
+    de-duplication first, and each side stays a plain shuffle that adaptive execution can split
+    when one caller holds a large share of the deals (a join against de-duplicated ids could not
+    be split).
+    """
+    ids = activity.select(F.col("id").alias("_caller"))
+    on = deals["caller_id"] == ids["_caller"]
+    known = deals.join(ids, on, "left_semi")
+    unknown = deals.join(ids, on, "left_anti").withColumn("reason", F.lit("unknown_caller"))
+    clean, bad = split_by_rules(known, deals_rules(F.lit(True)))
+    return clean, bad.unionByName(unknown)
 
 
 def activity_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,8 +325,8 @@ def clients_without_cards(
 ) -> DataFrame:
     """Clients of ``countries`` that the client extract leaves out for lack of a financial row."""
     chosen = traders.where(F.col("country").isin(list(countries)))
-    ids = distinct_keys(financials, "id")
-    missing = chosen.join(ids, "id", "left_anti")
+    # An anti join keeps each client row at most once, so the ids need no de-duplication.
+    missing = chosen.join(financials.select("id"), "id", "left_anti")
     return missing.select(F.col("id").alias("client_identifier"), "email", "country")
 
 
