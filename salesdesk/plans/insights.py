@@ -15,7 +15,7 @@ from salesdesk.functions.expressions import fold, percent, ratio, utc_date, utc_
 from salesdesk.operators.components import connected_groups
 from salesdesk.operators.distinct import distinct_per_group
 from salesdesk.operators.ranking import top_per_group
-from salesdesk.plans.reports import DEFAULT_CLIENT_COUNTRIES, units_by_area
+from salesdesk.plans.reports import DEFAULT_CLIENT_COUNTRIES, staff_amounts, units_by_area
 from salesdesk.plans.sql import fold_sql, pct_sql
 from salesdesk.sources.tables import read_tables
 
@@ -355,9 +355,12 @@ def rate_bands(activity: DataFrame, staff: DataFrame) -> DataFrame:
     )
     # least() skips nulls, so an undefined rate must stay null explicitly.
     band = F.when(tenths.isNotNull(), F.least(F.floor(tenths) * 10, F.lit(100))).cast("int")
-    joined = activity.join(staff, "id").withColumn("band", band)
+    # Pairs are counted, not formed: activity rows per (id, area, band) times staff rows per id.
+    banded = activity.groupBy("id", "area", band.alias("band")).agg(F.count(F.lit(1)).alias("_a_rows"))
+    joined = banded.join(staff_amounts(staff), "id")
     return joined.groupBy("area", "band").agg(
-        F.count(F.lit(1)).alias("employees"), F.sum("sales_amount").cast("decimal(38,2)").alias("total")
+        F.sum(F.col("_a_rows") * F.col("_s_rows")).alias("employees"),
+        F.sum(F.col("_amount") * F.col("_a_rows")).cast("decimal(38,2)").alias("total"),
     )
 
 
@@ -402,27 +405,67 @@ FROM r GROUP BY area
 """
 
 
-def _usable_pairs(activity: DataFrame, staff: DataFrame) -> DataFrame:
-    joined = activity.join(staff, "id")
-    return joined.where(
-        (F.col("calls_made") > 0) & F.col("calls_successful").isNotNull() & F.col("sales_amount").isNotNull()
+def _pair_moments(activity: DataFrame, staff: DataFrame, x_scale: float) -> DataFrame:
+    """Per area, moments of ``x = x_scale * successful / made`` and ``y = sales_amount`` over every
+    (activity row, staff row) pair with the same id, usable rows only (calls made > 0, counts
+    and amount non-null) — computed without forming the pairs.
+
+    Each side is reduced per id (per id and area for activity), so an id repeated on both sides
+    costs one row.  Sums are centred on the area means, found in a first pass, to keep the
+    precision of a two-pass variance; constant sides are detected exactly from min and max.
+    Returns ``area, pairs, mx, my, sxy, sxx, syy, x_constant, y_constant``.
+    """
+    a = activity.where(
+        (F.col("calls_made") > 0) & F.col("calls_successful").isNotNull()
+    ).select("id", "area", (ratio("calls_successful", "calls_made") * x_scale).alias("x"))
+    s = staff.where(F.col("sales_amount").isNotNull()).select("id", F.col("sales_amount").cast("double").alias("y"))
+    per_a = a.groupBy("id", "area").agg(
+        F.count(F.lit(1)).alias("na"), F.sum("x").alias("sx"), F.min("x").alias("x_lo"), F.max("x").alias("x_hi")
+    )
+    per_s = s.groupBy("id").agg(
+        F.count(F.lit(1)).alias("ns"), F.sum("y").alias("sy"), F.min("y").alias("y_lo"), F.max("y").alias("y_hi")
+    )
+    pairs = per_a.join(per_s, "id")
+    means = pairs.groupBy(F.col("area").alias("_area")).agg(
+        (F.sum(F.col("sx") * F.col("ns")) / F.sum(F.col("na") * F.col("ns"))).alias("mx"),
+        (F.sum(F.col("sy") * F.col("na")) / F.sum(F.col("na") * F.col("ns"))).alias("my"),
+    )
+    # Centred sums per id: sum of (x - mx) and (x - mx)^2 over its activity rows, likewise y.
+    ca = a.join(means, a["area"].eqNullSafe(means["_area"])).groupBy("id", "area").agg(
+        F.sum(F.col("x") - F.col("mx")).alias("dx"), F.sum(F.pow(F.col("x") - F.col("mx"), 2)).alias("qx")
+    )
+    ids_areas = pairs.select("id", "area", "na", "ns", "x_lo", "x_hi", "y_lo", "y_hi")
+    cs = (
+        s.join(ids_areas.select("id", "area").distinct(), "id")
+        .join(means, F.col("area").eqNullSafe(means["_area"]))
+        .groupBy("id", "area")
+        .agg(F.sum(F.col("y") - F.col("my")).alias("dy"), F.sum(F.pow(F.col("y") - F.col("my"), 2)).alias("qy"))
+    )
+    keys = ["id", "area"]
+    centred = ids_areas.join(ca, [ids_areas[k].eqNullSafe(ca[k]) for k in keys]).select(
+        ids_areas["id"], ids_areas["area"], "na", "ns", "x_lo", "x_hi", "y_lo", "y_hi", "dx", "qx"
     )
+    centred = centred.join(cs, [centred[k].eqNullSafe(cs[k]) for k in keys]).select(
+        centred["area"], "na", "ns", "x_lo", "x_hi", "y_lo", "y_hi", "dx", "qx", "dy", "qy"
+    )
+    totals = centred.groupBy("area").agg(
+        F.sum(F.col("na") * F.col("ns")).alias("pairs"),
+        F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
+        F.sum(F.col("qx") * F.col("ns")).alias("sxx"),
+        F.sum(F.col("qy") * F.col("na")).alias("syy"),
+        (F.min("x_lo") == F.max("x_hi")).alias("x_constant"),
+        (F.min("y_lo") == F.max("y_hi")).alias("y_constant"),
+    )
+    return totals.join(means, totals["area"].eqNullSafe(means["_area"])).drop("_area")
 
 
 def rate_amount_correlation(activity: DataFrame, staff: DataFrame) -> DataFrame:
     """Per area, the Pearson correlation of unrounded success rate and sales amount over joined
     employees with usable numbers; null with fewer than two pairs or a constant side."""
-    pairs = _usable_pairs(activity, staff).select(
-        "area", ratio("calls_successful", "calls_made").alias("x"), F.col("sales_amount").cast("double").alias("y")
-    )
-    stats = pairs.groupBy("area").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.corr("x", "y").alias("_corr"),
-        F.var_pop("x").alias("_vx"),
-        F.var_pop("y").alias("_vy"),
-    )
-    defined = (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return stats.select("area", "pairs", F.when(defined, F.col("_corr")).alias("correlation"))
+    m = _pair_moments(activity, staff, 1.0)
+    defined = (F.col("pairs") >= 2) & ~F.col("x_constant") & ~F.col("y_constant")
+    correlation = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    return m.select("area", "pairs", F.when(defined, correlation).alias("correlation"))
 
 
 def success_vs_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,22 +488,11 @@ FROM p GROUP BY area
 def rate_amount_fit(activity: DataFrame, staff: DataFrame) -> DataFrame:
     """Per area, the least-squares line ``sales_amount ~ intercept + slope * success_rate`` (rate
     in percent, unrounded); null with fewer than two pairs or a constant rate."""
-    pairs = _usable_pairs(activity, staff).select(
-        "area",
-        (ratio("calls_successful", "calls_made") * 100).alias("x"),
-        F.col("sales_amount").cast("double").alias("y"),
-    )
-    stats = pairs.groupBy("area").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.covar_pop("x", "y").alias("_cxy"),
-        F.var_pop("x").alias("_vx"),
-        F.avg("x").alias("_mx"),
-        F.avg("y").alias("_my"),
-    )
-    defined = (F.col("pairs") >= 2) & (F.col("_vx") > 0)
-    slope = F.when(defined, F.col("_cxy") / F.col("_vx"))
-    return stats.select(
-        "area", "pairs", slope.alias("slope"), F.when(defined, F.col("_my") - slope * F.col("_mx")).alias("intercept")
+    m = _pair_moments(activity, staff, 100.0)
+    defined = (F.col("pairs") >= 2) & ~F.col("x_constant")
+    slope = F.when(defined, F.col("sxy") / F.col("sxx"))
+    return m.select(
+        "area", "pairs", slope.alias("slope"), F.when(defined, F.col("my") - slope * F.col("mx")).alias("intercept")
     )
 
 

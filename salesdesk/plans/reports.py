@@ -96,14 +96,29 @@ ORDER BY a.id
 # Department breakdown
 
 
+def staff_amounts(staff: DataFrame) -> DataFrame:
+    """``(id, _s_rows, _amount)``: staff rows per id and their summed sales amount."""
+    return staff.groupBy("id").agg(F.count(F.lit(1)).alias("_s_rows"), F.sum("sales_amount").alias("_amount"))
+
+
 def department_breakdown(activity: DataFrame, staff: DataFrame) -> DataFrame:
     """Per area: summed sales amount, summed calls made and successful, and the pooled success
-    percentage ``100 * sum(successful) / sum(made)`` (not a mean of per-employee rates)."""
-    joined = activity.join(staff, "id")
+    percentage ``100 * sum(successful) / sum(made)`` (not a mean of per-employee rates).
+
+    The sums run over every (activity row, staff row) pair with the same id, but no pair is
+    formed: each side is summed per id first and the sums are multiplied by the other side's
+    row count, so an id repeated many times on both sides costs one row, not their product.
+    """
+    calls = activity.groupBy("id", "area").agg(
+        F.count(F.lit(1)).alias("_a_rows"),
+        F.sum("calls_made").alias("_made"),
+        F.sum("calls_successful").alias("_won"),
+    )
+    joined = calls.join(staff_amounts(staff), "id")
     totals = joined.groupBy("area").agg(
-        F.sum("sales_amount").cast("decimal(38,2)").alias("total"),
-        F.sum("calls_made").alias("total_calls_made"),
-        F.sum("calls_successful").alias("total_calls_successful"),
+        F.sum(F.col("_amount") * F.col("_a_rows")).cast("decimal(38,2)").alias("total"),
+        F.sum(F.col("_made") * F.col("_s_rows")).alias("total_calls_made"),
+        F.sum(F.col("_won") * F.col("_s_rows")).alias("total_calls_successful"),
     )
     return totals.withColumn("success_percentage", percent("total_calls_successful", "total_calls_made"))
 

@@ -1,5 +1,6 @@
-"""One caller holding a third of all deal rows: results stay exact, raw-row joins split the hot
-partition, and deal sums never shuffle raw rows by caller."""
+"""Hot keys: one caller holding a third of all deal rows, and one employee id repeated hundreds
+of times in both activity and staff.  Results stay exact, raw-row joins split the hot partition,
+and sums over (activity, staff) pairs are taken without forming the pairs."""
 
 from __future__ import annotations
 
@@ -79,3 +80,41 @@ def test_skewed_fixture_has_a_hot_caller(spark, skewed_dir):
     top = deals.groupBy("caller_id").count().orderBy(F.desc("count")).first()["count"]
     assert top >= deals.count() / 4
     assert os.path.isdir(f"{skewed_dir}/staff.parquet")
+
+
+@pytest.fixture(scope="module")
+def repeated_id_dir(spark, odd_dir, tmp_path_factory):
+    """The odd tables plus 400 activity rows and 400 staff rows of one extra employee id."""
+    folder = str(tmp_path_factory.mktemp("repeated"))
+    for name in TABLES:
+        df = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        copies = spark.range(400).withColumnRenamed("id", "k")
+        if name == "activity":
+            df = df.unionByName(
+                copies.select(
+                    F.lit(10**9).alias("id"), F.lit("IT").alias("area"), (F.col("k") % 50 + 1).alias("calls_made"),
+                    (F.col("k") % 7).alias("calls_successful"),
+                )
+            )
+        if name == "staff":
+            df = df.unionByName(
+                copies.select(
+                    F.lit(10**9).alias("id"), F.lit("Repeated Person").alias("name"), F.lit("Kade 1, 1000 AA, Dorp").alias("address"),
+                    (F.col("k") * 10 + F.lit(0.25)).cast("decimal(18,2)").alias("sales_amount"),
+                )
+            )
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_pair_sums_match_without_forming_pairs(spark, repeated_id_dir):
+    from salesdesk.plans import insights, variants
+
+    for build, sql in [
+        (reports.department_breakdown_report, reports.DEPARTMENT_BREAKDOWN_SQL),
+        (variants.department_breakdown_distinct_rows, variants.DEPARTMENT_BREAKDOWN_DISTINCT_SQL),
+        (insights.success_rate_bands, insights.RATE_BANDS_SQL),
+        (insights.success_vs_sales_correlation, insights.CORRELATION_SQL),
+        (insights.sales_vs_success_fit, insights.FIT_SQL),
+    ]:
+        assert_matches(build(spark, repeated_id_dir), repeated_id_dir, sql)
