@@ -24,6 +24,17 @@ def _no_texts():
     return F.array().cast("array<string>")
 
 
+def count_distinct_per(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Exact number of distinct non-null ``value`` per ``keys`` (groups without one are absent).
+
+    The pairs are de-duplicated first (partially in every map task) and then counted, as a
+    separate aggregate: mixing a distinct count with other aggregates makes Spark expand every
+    input row once per distinct column before the shuffle.
+    """
+    pairs = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
 # --------------------------------------------------------------------------------------------
 # Employee scorecard
 
@@ -165,10 +176,12 @@ FROM deals GROUP BY 1, 2
 
 def caller_country_activity(deals: DataFrame) -> DataFrame:
     """Per caller and country: deal rows, units and distinct companies."""
-    return deals.groupBy("caller_id", "country").agg(
-        F.count(F.lit(1)).alias("deal_rows"),
-        F.sum("quantity").alias("units"),
-        F.count_distinct("company").alias("companies"),
+    keys = ["caller_id", "country"]
+    totals = deals.groupBy(*keys).agg(F.count(F.lit(1)).alias("deal_rows"), F.sum("quantity").alias("units"))
+    companies = count_distinct_per(deals, keys, "company", "companies")
+    joined = totals.join(companies, [totals[k].eqNullSafe(companies[k]) for k in keys], "left")
+    return joined.select(
+        *[totals[k] for k in keys], "deal_rows", "units", F.coalesce("companies", F.lit(0).cast("bigint")).alias("companies")
     )
 
 
@@ -320,14 +333,17 @@ def accounts(deals: DataFrame) -> DataFrame:
     """Per company called (exact name): distinct callers, deal rows, units, the countries it was
     recorded under and its first and last sale."""
     named = deals.where(F.col("company").isNotNull())
-    return named.groupBy("company").agg(
-        F.count_distinct("caller_id").alias("callers"),
+    totals = named.groupBy("company").agg(
         F.count(F.lit(1)).alias("deal_rows"),
         F.sum("quantity").alias("units"),
         F.sort_array(F.collect_set("country")).alias("countries"),
         F.min("sold_at").alias("first_sold_at"),
         F.max("sold_at").alias("last_sold_at"),
     )
+    callers = count_distinct_per(named, ["company"], "caller_id", "callers")
+    return callers.join(totals, "company").select(
+        "company", "callers", "deal_rows", "units", "countries", "first_sold_at", "last_sold_at"
+    )
 
 
 def company_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -591,9 +607,12 @@ def email_domains(traders: DataFrame, countries: Sequence[str] = DEFAULT_CLIENT_
         "id", "country", address.alias("address")
     )
     domain = F.when(F.col("address").contains("@"), F.substring_index("address", "@", -1))
-    return rows.groupBy("country", domain.alias("domain")).agg(
-        F.count_distinct("address").alias("addresses"), F.count_distinct("id").alias("clients")
-    )
+    rows = rows.withColumn("domain", domain)
+    keys = ["country", "domain"]
+    addresses = count_distinct_per(rows, keys, "address", "addresses")
+    clients = count_distinct_per(rows, keys, "id", "clients")
+    joined = addresses.join(clients, [addresses[k].eqNullSafe(clients[k]) for k in keys])
+    return joined.select(*[addresses[k] for k in keys], "addresses", "clients")
 
 
 def email_domain_reach(spark: SparkSession, folder: str) -> DataFrame:

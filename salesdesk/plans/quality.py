@@ -301,11 +301,12 @@ FROM a FULL JOIN s ON a.id = s.id WHERE a.id IS NULL OR s.id IS NULL
 def namesakes(staff: DataFrame) -> DataFrame:
     """Names held by two or more employee ids, with the summed amount of their distinct
     ``(id, sales_amount)`` pairs: the people the best-salesperson report merges."""
-    pairs = staff.where(F.col("name").isNotNull()).select("name", "id", "sales_amount").distinct()
-    per_name = pairs.groupBy("name").agg(
-        F.count_distinct("id").alias("ids"), F.sum("sales_amount").cast("decimal(38,2)").alias("total_amount")
+    named = staff.where(F.col("name").isNotNull())
+    amounts = named.select("name", "id", "sales_amount").distinct().groupBy("name").agg(
+        F.sum("sales_amount").cast("decimal(38,2)").alias("total_amount")
     )
-    return per_name.where(F.col("ids") >= 2)
+    ids = named.select("name", "id").distinct().groupBy("name").agg(F.count(F.lit(1)).alias("ids"))
+    return ids.where(F.col("ids") >= 2).join(amounts, "name").select("name", "ids", "total_amount")
 
 
 def namesake_employees(spark: SparkSession, folder: str) -> DataFrame:
