@@ -7,7 +7,6 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesdesk import schemas
 from salesdesk.functions.expressions import (
