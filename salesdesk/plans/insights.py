@@ -530,16 +530,31 @@ FROM p GROUP BY area
 """
 
 
-def amount_quartiles(activity: DataFrame, staff: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per area, the number of joined rows with a sales amount and approximate quartiles of it.
-
-    ``percentile_approx`` keeps a bounded summary per group; its answer is an actual amount whose
-    rank is within ``n / accuracy`` of the exact one.
+def amount_quartiles(activity: DataFrame, staff: DataFrame, k: int = 4096) -> DataFrame:
+    """Per area, the number of (activity row, staff row) pairs with a sales amount and
+    approximate quartiles of the amount over those pairs.
+
+    The pairs are never formed.  Each id's amounts go into one KLL quantile sketch (in cents, so
+    exact); the sketch is repeated once per activity row of that id and area, which weights
+    every amount by its number of pairs, and the copies are merged per area.  Rows therefore
+    grow with activity rows, not pairs, and partial merges run before the shuffle.  Answers are
+    amounts of the group whose rank is within about 0.07% (k=4096) of the exact one.
     """
-    amounts = activity.join(staff, "id").where(F.col("sales_amount").isNotNull())
-    q = F.percentile_approx("sales_amount", [0.25, 0.5, 0.75], accuracy)
-    stats = amounts.groupBy("area").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return stats.select("area", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75"])])
+    cents = (F.col("sales_amount") * 100).cast("bigint")
+    per_id = staff.where(F.col("sales_amount").isNotNull()).groupBy("id").agg(
+        F.kll_sketch_agg_bigint(cents, k).alias("_sketch"), F.count(F.lit(1)).alias("_amounts")
+    )
+    per_area = activity.groupBy("id", "area").agg(F.count(F.lit(1)).alias("_rows"))
+    copies = per_area.join(per_id, "id").select(
+        "area", "_amounts", F.explode(F.array_repeat("_sketch", F.col("_rows").cast("int"))).alias("_sketch")
+    )
+    merged = copies.groupBy("area").agg(
+        F.sum("_amounts").alias("n"), F.kll_merge_agg_bigint("_sketch").alias("_sketch")
+    )
+    quartiles = F.kll_sketch_get_quantile_bigint("_sketch", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return merged.select(
+        "area", "n", *[(quartiles[i] / 100).cast("decimal(18,2)").alias(name) for i, name in enumerate(["p25", "p50", "p75"])]
+    )
 
 
 def approx_sales_amount_quartiles(spark: SparkSession, folder: str) -> DataFrame:

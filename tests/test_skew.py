@@ -118,3 +118,28 @@ def test_pair_sums_match_without_forming_pairs(spark, repeated_id_dir):
         (insights.sales_vs_success_fit, insights.FIT_SQL),
     ]:
         assert_matches(build(spark, repeated_id_dir), repeated_id_dir, sql)
+
+
+def test_quartiles_weight_repeated_ids_without_pairs(spark, repeated_id_dir):
+    import math
+    from collections import defaultdict
+
+    from salesdesk.plans import insights
+
+    a = spark.read.parquet(f"{repeated_id_dir}/activity.parquet")
+    s = spark.read.parquet(f"{repeated_id_dir}/staff.parquet")
+    groups = defaultdict(list)
+    for area, amount in a.join(s, "id").where("sales_amount IS NOT NULL").select("area", "sales_amount").collect():
+        groups[area].append(amount)
+    got = {r.area: r for r in insights.approx_sales_amount_quartiles(spark, repeated_id_dir).collect()}
+    assert set(got) == set(groups)
+    for area, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[area].n == n
+        for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
+            exact = math.ceil(q * n)
+            positions = [i + 1 for i, v in enumerate(values) if v == getattr(got[area], name)]
+            assert positions and min(abs(p - exact) for p in positions + [positions[0]]) <= 0.01 * n or (
+                positions[0] <= exact <= positions[-1]
+            ), (area, name)
