@@ -143,7 +143,7 @@ def _remove(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def _list_batches(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+def _list_batches(spark: SparkSession, table: str, prefix: str = "batch_id=") -> list[tuple[int, str]]:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -152,7 +152,7 @@ def _list_batches(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append((int(name.split("=", 1)[1]), status.getPath().toString()))
     return sorted(found)
 
@@ -170,14 +170,61 @@ def read_appended(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch_id")
 
 
+def _latest_base(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    bases = _list_batches(spark, f"{table.rstrip('/')}/_base", prefix="base_id=")
+    return bases[-1] if bases else None
+
+
 def read_upserts(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Current rows of an update log: per key, the row of the latest batch."""
-    log_rows = spark.read.parquet(table)
+    """Current rows of an update log: per key, the row of the latest batch.
+
+    The newest compacted base (``_base/base_id=<n>``, hidden from plain reads of the table)
+    stands for every batch up to ``n``; batches after it are applied on top.
+    """
+    base = _latest_base(spark, table)
+    after = base[0] if base is not None else -1
+    parts = [
+        spark.read.parquet(path).withColumn("batch_id", F.lit(n)) for n, path in _list_batches(spark, table) if n > after
+    ]
+    if base is not None:
+        parts.append(spark.read.parquet(base[1]).withColumn("batch_id", F.lit(base[0])))
+    if not parts:
+        raise FileNotFoundError(f"no complete batch in {table}")
+    log_rows = parts[0]
+    for part in parts[1:]:
+        log_rows = log_rows.unionByName(part)
     values = [c for c in log_rows.columns if c not in keys and c != "batch_id"]
     latest = log_rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def _log_writer(table: str, keys: list[str], compact_every: int):
+    """Write each micro-batch's changed rows as ``table/batch_id=<n>``; every ``compact_every``
+    batches fold the log into a base ``table/_base/base_id=<n>`` and remove the batches and
+    older bases this run wrote, so a long-running log stays small.  Earlier runs' files are
+    left alone (the newest base supersedes them when reading)."""
+    written: list[str] = []
+    bases: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{table.rstrip('/')}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if path not in written:
+            written.append(path)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            base = f"{table.rstrip('/')}/_base/base_id={batch_id}"
+            read_upserts(spark, table, keys).write.mode("overwrite").parquet(base)
+            for old in written:
+                _remove(spark, old)
+            written.clear()
+            for old in bases:
+                _remove(spark, old)
+            bases[:] = [base]
+
+    return write
+
+
 def quarantine_deals(
     stream: DataFrame, activity: DataFrame, clean: str, quarantine: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
@@ -276,14 +323,16 @@ def hourly_country_units(stream: DataFrame, table: str, checkpoint: str, once: b
     return _start(writer, checkpoint, once)
 
 
-def caller_running_totals(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def caller_running_totals(
+    stream: DataFrame, table: str, checkpoint: str, once: bool = True, compact_every: int = 50
+) -> StreamingQuery:
     """Running deal rows, units and latest sale time per caller.  Only callers changed by a
-    micro-batch are written (update mode), as one ``batch_id=<n>`` folder of an update log;
-    :func:`read_upserts` gives the current totals."""
+    micro-batch are written (update mode), as one ``batch_id=<n>`` folder of an update log that
+    is compacted every ``compact_every`` batches; :func:`read_upserts` gives the current totals."""
     totals = stream.groupBy("caller_id").agg(
         F.count(F.lit(1)).alias("deal_rows"), F.sum("quantity").alias("units"), F.max("sold_at").alias("last_sold_at")
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(_snapshot_writer(table, keep=None))
+    writer = totals.writeStream.outputMode("update").foreachBatch(_log_writer(table, ["caller_id"], compact_every))
     return _start(writer, checkpoint, once)
 
 

@@ -144,3 +144,20 @@ def test_snapshots_of_one_run_are_pruned(spark, tables, workdir):
     S.run(S.country_department_units(stream, activity, f"{workdir}/units", f"{workdir}/ckpt"))
     assert sorted(os.listdir(f"{workdir}/units")) == ["batch_id=2", "batch_id=3"]
     _same(S.read_latest(spark, f"{workdir}/units"), insights.country_department_units_of(deals, activity))
+
+
+def test_running_totals_log_is_compacted(spark, tables, workdir):
+    deals, _, _ = tables
+    landing = os.path.join(workdir, "landing")
+    quarter = F.ceil(F.month(utc_month("sold_at")) / 3)
+    for q in (1, 2, 3, 4):
+        deals.where(quarter == q).repartition(1).write.mode("append").parquet(landing)
+    stream = S.read_deal_stream(spark, landing, max_files_per_trigger=1)
+    S.run(S.caller_running_totals(stream, f"{workdir}/running", f"{workdir}/ckpt", compact_every=2))
+    # Four batches: compacted after the second and the fourth, so only the last base remains.
+    assert sorted(os.listdir(f"{workdir}/running/_base")) == ["base_id=3"]
+    assert not [n for n in os.listdir(f"{workdir}/running") if n.startswith("batch_id=")]
+    want = deals.groupBy("caller_id").agg(
+        F.count(F.lit(1)).alias("deal_rows"), F.sum("quantity").alias("units"), F.max("sold_at").alias("last_sold_at")
+    )
+    _same(S.read_upserts(spark, f"{workdir}/running", ["caller_id"]), want)
