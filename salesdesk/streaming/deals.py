@@ -115,20 +115,18 @@ def daily_units_watermarked(
 # foreachBatch sinks
 
 
-def _snapshot_writer(table: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df, keep: int | None = 2):
-    """Write each micro-batch's result as ``table/batch_id=<n>``.
+def _snapshot_writer(table: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df, keep: int = 2):
+    """Write each micro-batch's full result as ``table/batch_id=<n>``.
 
-    With ``keep``, snapshots this run wrote more than ``keep`` batches ago are removed, so a
-    long-running job does not pile up folders; readers take the newest complete one.  Folders of
-    earlier runs are left alone.  ``keep=None`` keeps every batch (an update log).
+    Snapshots this run wrote more than ``keep`` batches ago are removed, so a long-running job
+    does not pile up folders; readers take the newest complete one.  Folders of earlier runs are
+    left alone.
     """
     written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{table.rstrip('/')}/batch_id={batch_id}"
         finish(batch).write.mode("overwrite").parquet(path)
-        if keep is None:
-            return
         if path not in written:
             written.append(path)
         while len(written) > keep:
