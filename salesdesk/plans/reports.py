@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesdesk.functions.expressions import fold, percent, split_address_two_token
 from salesdesk.operators.keys import with_copies
-from salesdesk.operators.ranking import best_per_group, top_k, top_per_group
+from salesdesk.operators.ranking import best_per_group, number_within, top_k, top_per_group
 from salesdesk.plans.sql import pct_sql
 from salesdesk.sources.tables import read_tables
 
@@ -36,11 +36,29 @@ DEFAULT_CLIENT_COUNTRIES = ("United Kingdom", "Netherlands")
 # Department's top sellers
 
 
+def seller_order() -> list:
+    """Largest sales amount first (nulls last), then ascending id."""
+    return [F.col("sales_amount").desc_nulls_last(), F.col("id").asc()]
+
+
+def candidate_pairs(activity: DataFrame, staff: DataFrame, k: int, by: Sequence[str] = ("id",)) -> DataFrame:
+    """Activity-staff pairs that can reach the first ``k`` by sales amount, without the rest.
+
+    Pairs of one staff row with several activity rows of its id tie completely, and a staff row
+    below its id's ``k`` largest amounts cannot reach the first ``k``; so each id keeps its ``k``
+    largest staff rows and any ``k`` activity rows (per ``by``) before the join.  An id repeated
+    on both sides then yields at most ``k * k`` pairs, not the product of its rows.
+    """
+    some = number_within(activity, list(by), [F.col("calls_made").desc_nulls_last()], k, "_n").drop("_n")
+    best = number_within(staff, ["id"], [F.col("sales_amount").desc_nulls_last()], k, "_n").drop("_n")
+    return some.join(best, "id")
+
+
 def department_top_sellers(activity: DataFrame, staff: DataFrame, area: str = "IT", k: int = 100) -> DataFrame:
     """The ``k`` employees of ``area`` with the largest sales amounts (numeric order, nulls last,
     then ascending id so reruns agree), with their activity and staff columns."""
-    joined = activity.where(F.col("area") == F.lit(area)).join(staff, "id")
-    return top_k(joined, [F.col("sales_amount").desc_nulls_last(), F.col("id").asc()], k).select(
+    joined = candidate_pairs(activity.where(F.col("area") == F.lit(area)), staff, k)
+    return top_k(joined, seller_order(), k).select(
         "id", "area", "calls_made", "calls_successful", "name", "address", "sales_amount"
     )
 

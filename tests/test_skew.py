@@ -100,7 +100,7 @@ def repeated_id_dir(spark, odd_dir, tmp_path_factory):
             df = df.unionByName(
                 copies.select(
                     F.lit(10**9).alias("id"), F.lit("Repeated Person").alias("name"), F.lit("Kade 1, 1000 AA, Dorp").alias("address"),
-                    (F.col("k") * 10 + F.lit(0.25)).cast("decimal(18,2)").alias("sales_amount"),
+                    (F.col("k") * 10 + F.lit(200000.25)).cast("decimal(18,2)").alias("sales_amount"),
                 )
             )
         df.write.parquet(f"{folder}/{name}.parquet")
@@ -143,3 +143,20 @@ def test_quartiles_weight_repeated_ids_without_pairs(spark, repeated_id_dir):
             assert positions and min(abs(p - exact) for p in positions + [positions[0]]) <= 0.01 * n or (
                 positions[0] <= exact <= positions[-1]
             ), (area, name)
+
+
+def test_top_sellers_of_a_repeated_id(spark, repeated_id_dir):
+    from collections import Counter
+
+    from salesdesk.plans import variants
+    from tests.oracle import duck
+
+    # Pairs of one staff row with several activity rows tie, so which of them fill the list is
+    # open; the (id, amount) multiset, and per position the (area, id, amount), are not.
+    got = Counter((r.id, r.sales_amount) for r in reports.it_data_report(spark, repeated_id_dir).collect())
+    want = Counter((r[0], r[6]) for r in duck(repeated_id_dir, reports.IT_DATA_SQL))
+    assert got == want and sum(got.values()) == 100
+    each = variants.department_top_sellers_each_area(spark, repeated_id_dir).collect()
+    got = Counter((r.area, r.position, r.id, r.sales_amount) for r in each)
+    want = Counter((r[0], r[1], r[2], r[4]) for r in duck(repeated_id_dir, variants.TOP_SELLERS_EACH_AREA_SQL))
+    assert got == want
