@@ -57,11 +57,19 @@ def read_csv(
     header = _header(spark, path, reader)
     text_schema = StructType([StructField(name, StringType()) for name in header])
     raw = reader.option("emptyValue", EMPTY_MARK).schema(text_schema).option("enforceSchema", "false").csv(path)
-    text_columns = set(header) if schema is None else {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    return type_text(raw, schema, strict)
+
+
+def type_text(raw: DataFrame, schema: StructType | None = None, strict: bool = True) -> DataFrame:
+    """Turn text columns read with ``emptyValue=EMPTY_MARK`` into their declared types: the mark
+    becomes ``""`` in text columns and null elsewhere, then :func:`conform` types by name."""
+    text_columns = (
+        set(raw.columns) if schema is None else {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    )
     unmarked = raw.select(
         *[
             F.when(F.col(c) == EMPTY_MARK, F.lit("" if c in text_columns else None)).otherwise(F.col(c)).alias(c)
-            for c in header
+            for c in raw.columns
         ]
     )
     return unmarked if schema is None else conform(unmarked, schema, strict=strict)

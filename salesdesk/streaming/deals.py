@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesdesk import schemas
 from salesdesk.functions.expressions import utc_date
@@ -35,7 +36,7 @@ from salesdesk.operators.ranking import best_per_group, top_per_group
 from salesdesk.plans.quality import deals_rules, known_callers, with_known_caller
 from salesdesk.plans.reports import area_copies
 from salesdesk.operators.rules import first_broken
-from salesdesk.sources.csv import READ_OPTIONS
+from salesdesk.sources.csv import EMPTY_MARK, READ_OPTIONS, type_text
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +46,20 @@ DEAL_COLUMNS = [f.name for f in schemas.DEALS.fields]
 def read_deal_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New deal files appearing in ``source`` as a streaming DataFrame with the declared schema."""
-    reader = spark.readStream.schema(schemas.DEALS).format(fmt)
-    if fmt == "csv":
-        # Typed CSV streams read a quoted "" as null, like an empty field.
-        reader = reader.options(**READ_OPTIONS)
+    """New deal files appearing in ``source`` as a streaming DataFrame with the declared schema.
+
+    CSV files are read as text in the declared column order (their header line is skipped) and
+    then typed, so that a quoted empty string stays ``""`` while an empty field is null.
+    """
+    if fmt != "csv":
+        reader = spark.readStream.schema(schemas.DEALS).format(fmt)
+    else:
+        text = StructType([StructField(f.name, StringType()) for f in schemas.DEALS.fields])
+        reader = spark.readStream.schema(text).format("csv").options(**READ_OPTIONS).option("emptyValue", EMPTY_MARK)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source)
+    stream = reader.load(source)
+    return type_text(stream, schemas.DEALS) if fmt == "csv" else stream
 
 
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:

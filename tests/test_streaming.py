@@ -161,3 +161,22 @@ def test_running_totals_log_is_compacted(spark, tables, workdir):
         F.count(F.lit(1)).alias("deal_rows"), F.sum("quantity").alias("units"), F.max("sold_at").alias("last_sold_at")
     )
     _same(S.read_upserts(spark, f"{workdir}/running", ["caller_id"]), want)
+
+
+def test_csv_deal_files_keep_empty_strings_and_nulls(spark, workdir):
+    import datetime as dt
+
+    from salesdesk.sources import write_csv
+
+    # Made-up deals: an empty company name, a missing one, and a quoted comma.
+    when = dt.datetime(2024, 5, 1, 8, 30, 15, 123456)
+    rows = [(1, "", "Netherlands", "Pen", 2, when), (2, None, "Belgium", "Ink, blue", None, when),
+            (3, "Acme BV", None, "Pad", -1, when)]
+    deals = spark.createDataFrame(rows, schemas.DEALS)
+    landing = os.path.join(workdir, "landing")
+    write_csv(deals.limit(1), os.path.join(landing, "a"))
+    stream = S.read_deal_stream(spark, os.path.join(landing, "*"), fmt="csv")
+    write_csv(deals, os.path.join(landing, "b"))
+    S.run(S.land_deals(stream, f"{workdir}/landed", f"{workdir}/ckpt"))
+    landed = spark.read.parquet(f"{workdir}/landed").select(*S.DEAL_COLUMNS)
+    assert Counter(rows_of(landed)) == Counter(rows_of(deals.limit(1).unionByName(deals)))
