@@ -60,11 +60,12 @@ def connected_groups(
         .distinct(),
         "edges",
     )
-    labels = work.table(edges.select("n").distinct().withColumn("label", F.col("n")), "labels-0")
+    labels = None
 
     for round_no in range(1, max_rounds + 1):
-        # Each pair carries its node's label; a link takes the smallest label among its nodes.
-        tagged = edges.join(labels, "n")
+        # Each pair carries its node's label (at first the node itself); a link takes the
+        # smallest label among its nodes.
+        tagged = edges.withColumn("label", F.col("n")) if labels is None else edges.join(labels, "n")
         link_label = tagged.groupBy("l").agg(F.min("label").alias("ll"))
         # A node takes the smallest label among its links (never more than its own label,
         # since each link's label already counts the node).
@@ -79,7 +80,8 @@ def connected_groups(
             ),
             f"labels-{round_no}",
         )
-        work.drop(f"labels-{round_no - 1}")
+        if round_no > 1:
+            work.drop(f"labels-{round_no - 1}")
         changed = jumped.where(F.col("label") != F.col("old")).count()
         labels = jumped.select("n", "label")
         log.info("components round %d: %d labels moved", round_no, changed)
