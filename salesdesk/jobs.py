@@ -1,4 +1,4 @@
-"""Batch jobs: read input files, run a report or a split, and publish the result.
+"""Jobs: read input files, run a report, a split or a stream, and publish the result.
 
 Command line::
 
@@ -311,8 +311,8 @@ def _pairs(items: Sequence[str]) -> dict[str, str]:
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="salesdesk", description=__doc__.splitlines()[0])
-    parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
-    parser.add_argument("--master", default=None)
+    parser.add_argument("--format", default="csv", choices=["csv", "parquet"], help="format of the input tables")
+    parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--shuffle-partitions", type=int, default=None, help="about largest shuffle bytes / 256 MB")
     sub = parser.add_subparsers(dest="command", required=True)
 
