@@ -180,3 +180,20 @@ def test_csv_deal_files_keep_empty_strings_and_nulls(spark, workdir):
     S.run(S.land_deals(stream, f"{workdir}/landed", f"{workdir}/ckpt"))
     landed = spark.read.parquet(f"{workdir}/landed").select(*S.DEAL_COLUMNS)
     assert Counter(rows_of(landed)) == Counter(rows_of(deals.limit(1).unionByName(deals)))
+
+
+def test_compacted_log_survives_a_restart(spark, tables, workdir):
+    deals, _, _ = tables
+    landing = os.path.join(workdir, "landing")
+    quarter = F.ceil(F.month(utc_month("sold_at")) / 3)
+    for quarters in ((1, 2), (3, 4)):
+        for q in quarters:
+            deals.where(quarter == q).repartition(1).write.mode("append").parquet(landing)
+        stream = S.read_deal_stream(spark, landing, max_files_per_trigger=1)
+        S.run(S.caller_running_totals(stream, f"{workdir}/running", f"{workdir}/ckpt", compact_every=2))
+    # Each run folds its own two batches into a base; the second run leaves the first run's base.
+    assert sorted(os.listdir(f"{workdir}/running/_base")) == ["base_id=1", "base_id=3"]
+    want = deals.groupBy("caller_id").agg(
+        F.count(F.lit(1)).alias("deal_rows"), F.sum("quantity").alias("units"), F.max("sold_at").alias("last_sold_at")
+    )
+    _same(S.read_upserts(spark, f"{workdir}/running", ["caller_id"]), want)
