@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdesk.llm import curve, encoding, simhash
+from salesdesk.llm import curve, encoding, simhash, warc
+from salesdesk.scratch import Scratch
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +43,20 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and near-duplicate class."""
     return simhash.near_duplicates(_table(spark, sf_dir, "documents"), shingle=3)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to WARC archives and found in them again."""
+    path = Scratch(spark, "archives").path("warc")
+    warc.write_archives(warc.plan_revisits(_table(spark, sf_dir, "pages")), path)
+    page = r"<urn:page:(\d+)>"
+    records = warc.read_archives(spark, path).select("*", warc.field("WARC-Type").alias("record_type"))
+    revisit = F.col("record_type") == "revisit"
+    return records.select(
+        F.regexp_extract(warc.field("WARC-Record-ID"), page, 1).try_cast("long").alias("page_id"),
+        # A revisit holds no payload; its header describes the one it stands for.
+        F.when(revisit, warc.field("WARC-Payload-Length").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index(warc.field("WARC-Payload-Digest"), ":", -1)).otherwise(F.col("payload_sha256")).alias("payload_digest"),
+        "record_type",
+        F.regexp_extract(warc.field("WARC-Refers-To"), page, 1).try_cast("long").alias("refers_to"),
+    )
