@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdesk.llm import curve, encoding, simhash, warc
+from salesdesk.llm import curve, encoding, rules, simhash, warc
 from salesdesk.scratch import Scratch
 
 
@@ -60,3 +60,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "record_type",
         F.regexp_extract(warc.field("WARC-Refers-To"), page, 1).try_cast("long").alias("refers_to"),
     )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document; documents labelled good are the trusted ones."""
+    trusted = _table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
+    return rules.apply_rules(_table(spark, sf_dir, "documents"), trusted)
