@@ -7,9 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdesk.llm import curve, encoding, rules, simhash, warc
+from salesdesk.llm import curve, encoding, rules, simhash, surrogates, warc
 from salesdesk.scratch import Scratch
 
+#: Key of the replacements when the environment names none.
+DEFAULT_KEY = "not secret: set SURROGATE_KEY"
+
+
+def surrogate_key() -> str:
+    return os.environ.get("SURROGATE_KEY", DEFAULT_KEY)
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -66,3 +73,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts and verdict of every document; documents labelled good are the trusted ones."""
     trusted = _table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
     return rules.apply_rules(_table(spark, sf_dir, "documents"), trusted)
+
+
+def documents_without_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents, with personal data and secrets replaced by invented values."""
+    return surrogates.replace_personal_data(_table(spark, sf_dir, "documents"), surrogate_key())
