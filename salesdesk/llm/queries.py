@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdesk.llm import curve, encoding, rules, simhash, surrogates, warc
+from salesdesk.llm import curve, encoding, nearest, rules, simhash, surrogates, warc
+from salesdesk.llm.subwords import SubwordClassifier
+from salesdesk.llm.toxicity import ToxicityClassifier
 from salesdesk.scratch import Scratch
 
 #: Key of the replacements when the environment names none.
@@ -78,3 +80,42 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by invented values."""
     return surrogates.replace_personal_data(_table(spark, sf_dir, "documents"), surrogate_key())
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, among all others."""
+    return nearest.top_k(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def held_out(doc_id: str = "doc_id", parts: int = 4) -> Column:
+    """Whether a document's labels or text are kept from training: one part in ``parts``."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts == 2
+
+
+#: Scores from which a document counts as good, and as toxic.
+GOOD, TOXIC = 0.7, 0.3
+
+
+def quality_classifier(docs: DataFrame, labels: DataFrame) -> SubwordClassifier:
+    return SubwordClassifier.fit(docs, labels.where(~held_out()), "quality")
+
+
+def toxicity_classifier(docs: DataFrame, labels: DataFrame) -> ToxicityClassifier:
+    return ToxicityClassifier.fit(docs, labels.where(~held_out()), "toxic")
+
+
+def _scored(docs: DataFrame, score: Column, limit: float) -> DataFrame:
+    rows = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= limit).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that each document is toxic."""
+    docs = _table(spark, sf_dir, "documents")
+    return _scored(docs, toxicity_classifier(docs, _table(spark, sf_dir, "labels")).score(F.col("text")), TOXIC)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that each document is of good quality."""
+    docs = _table(spark, sf_dir, "documents")
+    return _scored(docs, quality_classifier(docs, _table(spark, sf_dir, "labels")).score(F.col("text")), GOOD)
