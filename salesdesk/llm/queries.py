@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdesk.llm import curve, encoding, nearest, rules, simhash, surrogates, warc
+from salesdesk.llm import curve, encoding, language_model, nearest, rules, simhash, surrogates, warc
 from salesdesk.llm.subwords import SubwordClassifier
 from salesdesk.llm.toxicity import ToxicityClassifier
 from salesdesk.scratch import Scratch
@@ -119,3 +119,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that each document is of good quality."""
     docs = _table(spark, sf_dir, "documents")
     return _scored(docs, quality_classifier(docs, _table(spark, sf_dir, "labels")).score(F.col("text")), GOOD)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document; one document in seven is not learned from."""
+    return language_model.score_texts(_table(spark, sf_dir, "documents"), held_out(parts=7))
