@@ -27,7 +27,7 @@ from salesdesk.llm.words import hashes, split_words
 from salesdesk.scratch import Scratch
 
 #: Bytes of text in a block, and of how many blocks one serves to learn the mixture.
-BLOCK_BYTES, LEARN_FROM = 8 << 20, 16
+BLOCK_BYTES, LEARN_FROM = 4 << 20, 16
 #: The end of a text, also what stands before its first word.
 END = np.uint64(0x9E3779B97F4A7C15)
 CLASSES = 48
