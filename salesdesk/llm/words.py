@@ -55,7 +55,7 @@ def character_grams(words: np.ndarray, sizes: range, buckets: int) -> tuple[np.n
     for n in range(1, sizes.stop):
         # One more letter: mix the letter n - 1 places on into the hash begun here.
         ahead = np.zeros(len(letters), np.uint64)
-        ahead[: len(letters) - n + 1] = letters[n - 1 :]
+        ahead[: max(len(letters) - n + 1, 0)] = letters[n - 1 :]
         rolling = (rolling ^ ahead) * np.uint64(0x9E3779B97F4A7C15)
         rolling ^= rolling >> np.uint64(29)
         if n in sizes:
