@@ -33,7 +33,9 @@ from pyspark.sql.types import (
 
 from salesdesk import schemas
 from salesdesk.plans import quality, reports
+from salesdesk.scratch import Scratch
 from salesdesk.sources.csv import publish_csv, read_csv, write_csv
+from salesdesk.sources.tables import table_path
 from salesdesk.streaming import deals as streams
 
 log = logging.getLogger("salesdesk.jobs")
@@ -228,6 +230,33 @@ def run_quarantine(
     return clean_path, bad_path
 
 
+def _quarantined(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Split ``table`` of a folder of Parquet tables, and read the quarantine table back."""
+    needed, _ = _splitter(table)
+    inputs = {name: table_path(folder, name) for name in needed}
+    return spark.read.parquet(run_quarantine(spark, table, inputs, Scratch(spark, f"checked-{table}").root, "parquet")[1])
+
+
+def activity_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity rows that the reports cannot use, after writing them and the clean rows as tables."""
+    return _quarantined(spark, folder, "activity")
+
+
+def staff_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff rows that the reports cannot use, after writing them and the clean rows as tables."""
+    return _quarantined(spark, folder, "staff")
+
+
+def traders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients unusable for a mailing, after writing them and the clean rows as tables."""
+    return _quarantined(spark, folder, "traders")
+
+
+def deals_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals that the reports cannot use, after writing them and the clean rows as tables."""
+    return _quarantined(spark, folder, "deals")
+
+
 # --------------------------------------------------------------------------------------------
 # CSV round trip
 

@@ -1,46 +1,20 @@
-"""Distinct counts per group: a bounded sketch for large groups, an exact count for small ones.
+"""Distinct counts per group from fixed-size sketches.
 
-Each group is summarised by a DataSketches HyperLogLog sketch (``hll_sketch_agg``): partial
-sketches are built in every map task and only they are shuffled, never the rows.  A sketch holds
-at most about ``2**lg_k / 2`` bytes however many rows its group has, and stays a short list of
-hashes while the group is small, so many small groups cost little.  With ``lg_k=14`` the relative
-standard error is about 0.8%.  A sketch estimate can still be off by one for a handful of values,
-where readers notice, so groups whose estimate falls under ``exact_below`` are recounted exactly
-from their distinct ``(keys, value)`` pairs; those groups are small by construction.
+Each group is summarised by a theta sketch: partial sketches are built in every map task and only
+they are shuffled, never the rows.  A sketch keeps at most ``2**lg_k`` hashes however many values
+its group has.  Below that number the count is exact; above it the relative standard error is
+about ``1 / sqrt(2**lg_k)``, 1.1% for the default.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    # Null keys form their own groups, so they must match each other.
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def distinct_per_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    lg_k: int = 14,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Number of distinct non-null ``value`` per ``keys``: estimated by a sketch of ``2**lg_k``
-    buckets, and exact for every group whose estimate is under ``exact_below``."""
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
-    estimates = df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias("_estimate"))
-    small = estimates.where(F.col("_estimate") < exact_below).select(*keys)
-    rows = df.select(*keys, value).where(F.col(value).isNotNull())
-    in_small = rows.join(small, _same_keys(rows, small, keys), "left_semi")
-    exact = in_small.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
-    joined = estimates.join(exact, _same_keys(estimates, exact, keys), "left")
-    return joined.select(
-        *[estimates[k] for k in keys],
-        F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias(name),
-    )
+def distinct_per_group(df: DataFrame, keys: Sequence[str], value: str, name: str, lg_k: int = 13) -> DataFrame:
+    """Number of distinct non-null ``value`` per ``keys``, in one pass; null keys form a group."""
+    sketch = F.theta_sketch_agg(F.col(value), lg_k)
+    return df.groupBy(*keys).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(name))

@@ -666,8 +666,8 @@ def segments(activity: DataFrame, staff: DataFrame, k: int = 4, seed: int = 7) -
     """Cluster employees by calls made, success rate and sales amount with k-means (MLlib).
 
     Features are per employee id (calls summed over activity rows, the largest sales amount),
-    standardised so no unit dominates.  Employees missing a feature are left out.  Returns the
-    features and the segment number; segment numbers carry no order.
+    standardised so no unit dominates.  Employees missing a feature are returned without a
+    segment.  Returns the features and the segment number; segment numbers carry no order.
     """
     from pyspark import StorageLevel
     from pyspark.ml.clustering import KMeans
@@ -678,18 +678,19 @@ def segments(activity: DataFrame, staff: DataFrame, k: int = 4, seed: int = 7) -
     )
     amounts = staff.groupBy("id").agg(F.max("sales_amount").alias("sales_amount"))
     features = (
-        calls.join(amounts, "id")
+        calls.join(amounts, "id", "full")
         .select(
             "id",
             F.col("calls_made").cast("double").alias("calls_made"),
             ratio("calls_successful", "calls_made").alias("success_rate"),
             F.col("sales_amount").cast("double").alias("sales_amount"),
         )
-        .dropna()
-    )
-    assembled = VectorAssembler(inputCols=["calls_made", "success_rate", "sales_amount"], outputCol="_raw").transform(
-        features
+        .where("id IS NOT NULL")
     )
+    measured = ["calls_made", "success_rate", "sales_amount"]
+    complete = features.dropna(subset=measured)
+    incomplete = features.where(" OR ".join(f"{name} IS NULL" for name in measured))
+    assembled = VectorAssembler(inputCols=measured, outputCol="_raw").transform(complete)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled).transform(
         assembled
     )
@@ -700,9 +701,8 @@ def segments(activity: DataFrame, staff: DataFrame, k: int = 4, seed: int = 7) -
         model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment").fit(scaled)
     finally:
         scaled.unpersist()
-    return model.transform(scaled).select(
-        "id", "calls_made", "success_rate", "sales_amount", F.col("segment").cast("int").alias("segment")
-    )
+    found = model.transform(scaled).select("id", *measured, F.col("segment").cast("int").alias("segment"))
+    return found.union(incomplete.select("id", *measured, F.lit(None).cast("int").alias("segment")))
 
 
 def employee_segments(spark: SparkSession, folder: str) -> DataFrame:

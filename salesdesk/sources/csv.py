@@ -111,6 +111,12 @@ def _replace(spark: SparkSession, fs, local: bool, source, target) -> None:
         raise RuntimeError(f"could not move {source} to {target}")
 
 
+def in_one_partition(df: DataFrame) -> DataFrame:
+    """All rows of ``df`` in one partition, in their order."""
+    place = "_place"
+    return df.withColumn(place, F.monotonically_increasing_id()).repartition(1).sortWithinPartitions(place).drop(place)
+
+
 def publish_csv(df: DataFrame, folder: str, filename: str, ordered: bool = False) -> str:
     """Publish ``df`` as exactly one headed CSV file ``folder/filename``.
 
@@ -119,9 +125,8 @@ def publish_csv(df: DataFrame, folder: str, filename: str, ordered: bool = False
     and the staging folder is removed, also when the write fails.  Other files in ``folder`` are left
     alone, and two publishes into different folders cannot collide.
 
-    ``ordered=True`` keeps the row order of a sorted ``df`` (``coalesce`` concatenates its sorted
-    partitions in order); otherwise the upstream plan stays parallel and one shuffle gathers the
-    rows (``repartition``).
+    One shuffle gathers the rows, so the upstream plan stays parallel.  ``ordered=True`` keeps the
+    row order of a sorted ``df``: rows are numbered before the shuffle and sorted by number after it.
     """
     jvm, fs, target_dir = _jvm_fs(df.sparkSession, folder)
     fs.mkdirs(target_dir)
@@ -131,7 +136,7 @@ def publish_csv(df: DataFrame, folder: str, filename: str, ordered: bool = False
     mover = fs.getRawFileSystem() if checksummed else fs
     staging = jvm.org.apache.hadoop.fs.Path(target_dir, f"_staging-{uuid.uuid4().hex}")
     target = jvm.org.apache.hadoop.fs.Path(target_dir, filename)
-    one = df.coalesce(1) if ordered else df.repartition(1)
+    one = in_one_partition(df) if ordered else df.repartition(1)
     try:
         one.write.options(**WRITE_OPTIONS).mode("overwrite").csv(staging.toString())
         parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]

@@ -88,15 +88,14 @@ def land_deals(stream: DataFrame, table: str, checkpoint: str, once: bool = True
 
 
 def dedup_deals(
-    stream: DataFrame, table: str, checkpoint: str, lateness: str = "14 days", once: bool = True
+    stream: DataFrame, table: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Append the first delivery of each distinct deal row to ``table``.
+    """Append the first delivery of each distinct deal row to ``table``, however late it comes.
 
-    Copies are equal in every column, ``sold_at`` included, so the watermark on ``sold_at`` lets
-    Spark forget a row once no copy can still arrive; state stays a window of ``lateness``
-    instead of the whole history.  Rows later than ``lateness`` would be dropped.
+    The rows seen so far are kept in the checkpoint's state store, which therefore grows with the
+    distinct deals (on disk, with RocksDB); no deal is ever dropped for being late.
     """
-    first = stream.withWatermark("sold_at", lateness).dropDuplicates(DEAL_COLUMNS)
+    first = stream.dropDuplicates(DEAL_COLUMNS)
     writer = first.writeStream.format("parquet").outputMode("append").option("path", table)
     return _start(writer, checkpoint, once)
 

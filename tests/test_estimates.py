@@ -45,7 +45,7 @@ def test_distinct_estimates_within_bounds(spark, odd_dir, small_dir, which):
                 assert abs(got[key] - n) <= 0.05 * n, key
 
 
-def test_distinct_estimate_switches_to_the_sketch_for_large_groups(spark):
+def test_distinct_estimate_of_small_large_and_null_groups(spark):
     # Group "big" has 20,000 distinct values, group None has 3 (nulls form a group).
     big = spark.range(40_000).select(F.lit("big").alias("k"), (F.col("id") % 20_000).alias("v"))
     small = spark.createDataFrame([(None, 1), (None, 2), (None, 3), (None, None)], "k string, v long")
@@ -131,8 +131,11 @@ def test_segments_cover_every_complete_employee_and_separate_them(spark, odd_dir
 
     folder = odd_dir if which == "odd" else small_dir
     rows = I.employee_segments(spark, folder).collect()
-    assert rows and {r.segment for r in rows} <= set(range(4))
     assert len({r.id for r in rows}) == len(rows)
+    everyone = {r.id for t in ("activity", "staff") for r in spark.read.parquet(f"{folder}/{t}.parquet").select("id").collect()}
+    assert {r.id for r in rows} == everyone - {None}
+    rows = [r for r in rows if r.segment is not None]
+    assert rows and {r.segment for r in rows} <= set(range(4))
 
     # Every employee with all three features is segmented.
     a = spark.read.parquet(f"{folder}/activity.parquet").groupBy("id").agg(

@@ -196,3 +196,19 @@ def test_script_helpers_read_text_and_publish_one_file(spark, workdir):
     assert sorted(tuple(r) for r in read_dataset(spark, os.path.join(workdir, "out", "copy.csv")).collect()) == [
         ("1", "IT", "10", "9"), ("2", "HR", None, None)
     ]
+
+
+@pytest.mark.parametrize("table", ["activity", "staff", "traders", "deals"])
+def test_quarantine_queries_write_every_row_to_one_table(spark, small_dir, workdir, table):
+    bad = getattr(jobs, f"{table}_quarantine")(spark, small_dir)
+    (path,) = {f.rsplit("/quarantine_", 1)[0] for f in bad.inputFiles()}
+    clean = spark.read.parquet(f"{path}/clean_{table}")
+    rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+    assert clean.count() + bad.count() == rows.count() and not bad.where("reason IS NULL").count()
+
+
+def test_one_partition_keeps_the_order_of_many(spark):
+    from salesdesk.sources.csv import in_one_partition
+
+    df = in_one_partition(spark.range(5000).repartition(7).orderBy("id"))
+    assert df.rdd.getNumPartitions() == 1 and [r.id for r in df.collect()] == list(range(5000))

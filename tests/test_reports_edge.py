@@ -144,21 +144,19 @@ def _clients(spark, countries):
     return spark.createDataFrame(rows, schemas.TRADERS)
 
 
-def test_filter_data_keeps_uk_and_dutch_rows(spark):
-    df = spark.createDataFrame(
-        [(1, "United Kingdom", "1a", "visa"), (2, "Netherlands", "1b", "jcb"), (3, "United States", "1c", "visa"),
-         (4, "Germany", "1d", "amex")],
-        "id long, country string, btc_a string, cc_t string",
-    )
-    out = R.filter_data(df)
-    assert out.columns == ["client_identifier", "country", "bitcoin_address", "credit_card_type"]
-    assert [tuple(r) for r in out.collect()] == [(1, "United Kingdom", "1a", "visa"), (2, "Netherlands", "1b", "jcb")]
-
-
-def test_filter_data_without_matches_is_empty(spark):
-    df = spark.createDataFrame([(3, "United States", "1c", "visa"), (4, "Germany", "1d", "amex")],
-                               "id long, country string, btc_a string, cc_t string")
-    assert R.filter_data(df).isEmpty()
+@pytest.mark.parametrize(
+    "countries, kept",
+    [(None, [11, 12, 12]), (["France"], [14]), (["netherlands"], [15]), ([], [])],
+)
+def test_filter_data_matches_countries_exactly(spark, countries, kept):
+    # Repeated ids stay; null, other case and surrounding spaces match only when asked for.
+    seen = ["Netherlands", "United Kingdom", "United Kingdom", None, "France", "netherlands", " Netherlands"]
+    ids = [11, 12, 12, 13, 14, 15, 16]
+    rows = [(c, i, f"wallet-{k}", None) for k, (i, c) in enumerate(zip(ids, seen))]
+    df = spark.createDataFrame(rows, "country string, id long, btc_a string, cc_t string")
+    out = R.filter_data(df) if countries is None else R.filter_data(df, countries)
+    assert sorted(r.client_identifier for r in out.collect()) == kept
+    assert set(out.columns) == {"client_identifier", "country", "bitcoin_address", "credit_card_type"}
 
 
 def test_client_extract_drops_personal_columns(spark):

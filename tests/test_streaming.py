@@ -52,6 +52,20 @@ def test_dedup_keeps_one_row_per_distinct_deal(spark, tables, workdir):
     _same(spark.read.parquet(f"{workdir}/first"), deals.distinct())
 
 
+def test_dedup_keeps_deals_that_arrive_out_of_order(spark, tables, workdir):
+    # The latest sales come first, copies come in a later file, and the job restarts in between.
+    deals, _, _ = tables
+    landing, quarter = f"{workdir}/landing", F.ceil(F.month(utc_month("sold_at")) / 3)
+    copies = deals.where(F.pmod(F.xxhash64("sold_at"), F.lit(5)) == 0)
+    for files in ([4, 1], [3, 2, None]):
+        for q in files:
+            part = copies if q is None else deals.where(quarter == q)
+            part.repartition(1).write.mode("append").parquet(landing)
+        stream = S.read_deal_stream(spark, landing, max_files_per_trigger=1)
+        S.run(S.dedup_deals(stream, f"{workdir}/first", f"{workdir}/ckpt"))
+    _same(spark.read.parquet(f"{workdir}/first"), deals.distinct())
+
+
 def test_quarantine_stream_equals_batch_split(spark, tables, workdir):
     deals, activity, _ = tables
     _run_two_phases(
