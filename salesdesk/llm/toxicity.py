@@ -36,9 +36,11 @@ PATTERNS = (
     r"[A-Z]{4,}!{2,}",
 )
 #: Lexicon voters learned from labels, for whole words and for each length of word beginning.
-LEXICONS, BEGINNINGS = 6, (4, 5)
+LEXICONS, BEGINNINGS = 6, (4, 5, 6, 7)
 #: A word enters a lexicon if it stands in so many toxic documents and in few others.
-LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.9
+LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.8
+#: How often a person's mark is taken to be right; it is one more vote.
+PERSON = 0.995
 #: Labelled documents used at most.
 SAMPLE_ROWS = 4_000
 BUCKETS = 1 << 20
@@ -120,14 +122,16 @@ class LabelModel:
         self.prior = prior
         self.weight = 1 / (1 + np.where(self.correlation >= 0.3, self.correlation, 0).sum(1))
 
-    def chance(self, votes: np.ndarray) -> np.ndarray:
+    def chance(self, votes: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        """Chance per document, from its votes and from the mark (0 or 1) that a person gave it."""
         fired = np.log(self.on_toxic / self.on_clean) * self.weight
         silent = np.log((1 - self.on_toxic) / (1 - self.on_clean)) * self.weight
         odds = np.log(self.prior / (1 - self.prior)) + np.where(votes, fired, silent).sum(1)
+        odds += np.where(marked == 1, 1, -1) * np.log(PERSON / (1 - PERSON))
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def _train(presence: list[np.ndarray], target: np.ndarray, penalty: float = 1e-3, rounds: int = 300) -> tuple[np.ndarray, float]:
+def _train(presence: list[np.ndarray], target: np.ndarray, penalty: float = 3e-4, rounds: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression with a penalty on the sum of weights, which leaves most at zero."""
     used, unit = np.unique(np.concatenate(presence), return_inverse=True)
     document = np.repeat(np.arange(len(presence)), [len(p) for p in presence])
@@ -194,7 +198,8 @@ class ToxicityClassifier:
         model = LabelModel(together, documents, prior)
         votes = sample.select("doc_id", "label", "text").mapInArrow(_votes_of(voters), "doc_id long, label int, votes binary, units binary").collect()
         votes = sorted(votes, key=lambda row: (row.doc_id, row.label, row.units))
-        chances = model.chance(np.array([np.frombuffer(row.votes, bool) for row in votes]))
+        marked = np.array([row.label for row in votes])
+        chances = model.chance(np.array([np.frombuffer(row.votes, bool) for row in votes]), marked)
         return cls(*_train([np.frombuffer(row.units, np.int64) for row in votes], chances))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
