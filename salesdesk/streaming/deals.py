@@ -17,7 +17,8 @@ Sinks:
 
 Stateful operators keep their state in the checkpoint (RocksDB when the session uses
 :mod:`salesdesk.session`).  Group spaces are bounded: departments, countries, products and hours
-of a one-year span; the per-caller totals grow with the number of employees, not deals.
+of a one-year span; per-caller totals and the best salesperson grow with the number of employees.
+Only de-duplication keeps every distinct deal.
 """
 
 from __future__ import annotations
