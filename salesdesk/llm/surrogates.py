@@ -2,9 +2,11 @@
 
 A replacement is drawn from a keyed hash of the value alone, so a value gets the same replacement
 wherever it occurs, and looks like what it replaces: an address stays an address, digits stay
-digits, a card number keeps a valid check digit, a given name keeps its gender and script.  The
-distinct values of the whole corpus are then checked together: a replacement that two values
-share, or that is itself a value found in the corpus, is drawn again.
+digits, a card number keeps a valid check digit, a given name keeps its gender and script.  Each
+word of a name is a value of its own, so a person named in full and by family name stays one person.
+The distinct values of the whole corpus are then checked together: a replacement that two values
+share, or that is itself a value found in the corpus, is drawn again, and longer each time where
+short ones could run out.
 
 Everything is built-in DataFrame functions.  Only texts that hold such a value are shuffled.
 """
@@ -23,7 +25,8 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What to find.  A match is a kept beginning (:data:`KEPT`) and the value to replace.
 PATTERNS = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    SECRET + r"[^\s\"']{6,}",
+    # A masked secret, such as a row of asterisks, is none.
+    SECRET + r"(?=[^\s\"']*[\p{L}0-9])[^\s\"']{6,}",
     r"\bAKIA[0-9A-Z]{16}\b",
     r"\b(?:ghp_|sk-)[A-Za-z0-9]{20,}",
     r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}\b",
@@ -39,6 +42,8 @@ FOUND = "|".join(PATTERNS)
 HINT = rf"[0-9@=:]|AKIA|ghp_|sk-|{TITLES}"
 KEPT = rf"^(?:{TITLES}|{SECRET}|AKIA|ghp_|sk-|\+\d{{1,3}}[ .-]?)"
 
+NAME = r"^\p{Lu}[\p{L}'-]+( \p{Lu}[\p{L}'-]+)?$"
+
 #: Common given names by gender, lower case; other names are treated as family names.
 FEMALE = (
     "anna anne barbara carmen claire elena elizabeth emma eva julia katharina laura linda lucia maria marie martha"
@@ -65,7 +70,7 @@ def _kind(value: Column) -> Column:
         F.when(value.contains("@"), "email")
         .when(value.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"), "address")
         .when(value.rlike(r"^\d{4}([ -]?\d{4}){3}$"), "card")
-        .when(value.rlike(r"^\p{Lu}[\p{L}'-]+( \p{Lu}[\p{L}'-]+)?$"), "name")
+        .when(value.rlike(NAME), "name")
         .otherwise("other")
     )
 
@@ -93,25 +98,24 @@ def _same_form(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def _name(word: Column, seed: Column) -> Column:
-    """An invented name of the same gender and script; it depends on this word of the name alone."""
-    small, digest = F.lower(word), F.sha2(F.concat(seed, word), 256)
+def _name(word: Column, digest: Column, syllables: int) -> Column:
+    """An invented name of the same gender and script."""
+    small = F.lower(word)
     gender = F.when(small.isin(FEMALE), "female").when(small.isin(MALE), "male").otherwise("family")
 
     def built(script: str) -> Column:
         parts = F.array(*map(F.lit, SYLLABLES[script]))
-        pick = [F.get(parts, F.pmod(_number(digest, k), F.lit(len(SYLLABLES[script])))) for k in range(3)]
+        pick = [F.get(parts, F.pmod(_number(digest, k), F.lit(len(SYLLABLES[script])))) for k in range(syllables)]
         ending = F.create_map(*(F.lit(x) for pair in ENDINGS[script].items() for x in pair))[gender]
         return F.initcap(F.concat(*pick, ending))
 
     return F.when(word.rlike(r"\p{IsCyrillic}"), built("cyrillic")).otherwise(built("latin"))
 
 
-def replacement(value: Column, key: str, attempt: Column) -> Column:
+def replacement(value: Column, key: str, attempt: int) -> Column:
     """The replacement of a value, drawn for the given attempt."""
     kind = _kind(value)
-    draw = F.concat_ws("|", F.lit(key), attempt.cast("string"), F.lit(""))
-    seed = F.concat(draw, value)
+    seed = F.concat(F.lit(f"{key}|{attempt}|"), value)
     digest = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("|")), 256))
     host = F.sha2(F.concat_ws("|", F.lit(key), F.lower(F.substring_index(value, "@", -1))), 256)
     digits = F.concat(F.substr(value, F.lit(1), F.lit(1)), F.substr(_same_form(value, digest), F.lit(2), F.length(value) - 2))
@@ -120,15 +124,17 @@ def replacement(value: Column, key: str, attempt: Column) -> Column:
         F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(bare, d.cast("string")))),
         F.lit(0),
     )
+    # Few values have the form of a short one, so later attempts add digits.
+    more = F.translate(F.substr(F.sha2(F.concat(F.lit("+"), seed), 256), F.lit(1), F.lit(max(attempt - 1, 0))), "abcdef", "012345")
     return (
         F.when(kind == "email", F.concat(
-            _same_form(F.substring_index(value, "@", 1), digest), F.lit("@"),
+            _same_form(F.substring_index(value, "@", 1), digest), more, F.lit("@"),
             F.translate(F.substr(host, F.lit(1), F.lit(10)), "0123456789", "ghijklmnop"), F.lit(".example.com"),
         ))
         .when(kind == "address", F.concat_ws(".", *((F.pmod(_number(digest, k), F.lit(254)) + 1).cast("string") for k in range(4))))
         .when(kind == "card", F.concat(digits, check.cast("string")))
-        .when(kind == "name", F.array_join(F.transform(F.split(value, " "), lambda word: _name(word, draw)), " "))
-        .otherwise(_same_form(value, digest))
+        .when(kind == "name", _name(value, digest, 3 + attempt))
+        .otherwise(F.concat(_same_form(value, digest), more))
     )
 
 
@@ -136,7 +142,7 @@ def _draw(values: DataFrame, key: str, work: Scratch) -> DataFrame:
     """``(value, new)`` for the distinct ``values``, every ``new`` unlike all others and all values."""
     still, settled, attempt = values, None, 0
     while True:
-        drawn = work.table(still.withColumn("new", replacement(F.col("value"), key, F.lit(attempt))), f"drawn-{attempt}")
+        drawn = work.table(still.withColumn("new", replacement(F.col("value"), key, attempt)), f"drawn-{attempt}")
         used = values.select(F.col("value").alias("new"))
         used = used if settled is None else used.union(settled.select("new"))
         first = F.row_number().over(Window.partitionBy("new").orderBy("value")) == 1
@@ -163,13 +169,18 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     texts = docs.where(held).select(F.sha2(body, 256).alias("_text"), F.regexp_extract_all(body, F.lit(FOUND), F.lit(0)).alias("found"))
     texts = work.table(texts.groupBy("_text").agg(F.first("found").alias("found")), "texts")
     matches = texts.select("_text", F.posexplode("found").alias("at", "match")).withColumn("kept", F.regexp_extract("match", KEPT, 0))
+    whole = F.substr("match", F.length("kept") + 1)
+    words = F.when(whole.rlike(NAME), F.split(whole, " ")).otherwise(F.array(whole))
     matches = work.table(
-        matches.select("_text", "at", "kept", F.substr("match", F.length("kept") + 1).alias("value")), "matches"
+        matches.select("_text", "at", "kept", F.posexplode(words).alias("word", "value"))
+        .withColumn("kept", F.when(F.col("word") == 0, F.col("kept")).otherwise(" ")),
+        "matches",
     )
     new = work.table(_draw(work.table(matches.select("value").distinct(), "values"), key, work), "new")
     filled = work.table(
-        matches.join(new, "value").groupBy("_text")
-        .agg(F.array_sort(F.collect_list(F.struct("at", F.concat("kept", "new").alias("new")))).alias("_new")),
+        matches.join(new, "value").groupBy("_text", "at")
+        .agg(F.array_join(F.array_sort(F.collect_list(F.struct("word", F.concat("kept", "new").alias("new"))))["new"], "").alias("new"))
+        .groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("_new")),
         "filled",
     )
     # The text between the matches, each part followed by the replacement of the match after it.

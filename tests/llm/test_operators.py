@@ -200,6 +200,19 @@ def test_surrogates_are_distinct_consistent_and_of_the_same_form(spark, docs, no
     assert surrogates.replace_personal_data(nothing, "key").count() == 0
 
 
+def test_surrogates_of_values_with_few_forms_stay_distinct(spark):
+    # Invented secrets and addresses: more short values than there are values of their form.
+    mails = [f"{c}@x.org" for c in "abcdefghijklmnopqrstuvwxyz"]
+    texts = [" ".join(mails), "password: ******** secret=-----1", "Mr. John Smith wrote, then Mr. Smith left"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in surrogates.replace_personal_data(df, "key").collect()}
+    drawn = new[0].split(" ")
+    assert len(set(drawn)) == 26 and not set(drawn) & set(mails)
+    assert new[1].startswith("password: ******** secret=-----") and new[1] != texts[1]
+    first, second = re.search(r"\w+ (\w+) wrote", new[2])[1], re.search(r"(\w+) left", new[2])[1]
+    assert first == second
+
+
 def test_language_model_counts_and_prefers_known_text(spark, docs, nothing):
     lines = [(i, f"the cat {['sat', 'ran', 'slept'][i % 3]} on the mat") for i in range(60)] + [(90, "mat the on cat the sat"), (91, "The CAT sat on the mat")]
     df = spark.createDataFrame(lines, "doc_id long, text string")
