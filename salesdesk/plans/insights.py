@@ -176,12 +176,12 @@ FROM deals GROUP BY 1, 2
 
 def caller_country_activity(deals: DataFrame) -> DataFrame:
     """Per caller and country: deal rows, units and distinct companies."""
-    keys = ["caller_id", "country"]
-    totals = deals.groupBy(*keys).agg(F.count(F.lit(1)).alias("deal_rows"), F.sum("quantity").alias("units"))
-    companies = count_distinct_per(deals, keys, "company", "companies")
-    joined = totals.join(companies, [totals[k].eqNullSafe(companies[k]) for k in keys], "left")
-    return joined.select(
-        *[totals[k] for k in keys], "deal_rows", "units", F.coalesce("companies", F.lit(0).cast("bigint")).alias("companies")
+    # Summed per company first, so that companies can be counted in the same pass.
+    per_company = deals.groupBy("caller_id", "country", "company").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units")
+    )
+    return per_company.groupBy("caller_id", "country").agg(
+        F.sum("_rows").alias("deal_rows"), F.sum("_units").alias("units"), F.count("company").alias("companies")
     )
 
 
@@ -333,16 +333,17 @@ def accounts(deals: DataFrame) -> DataFrame:
     """Per company called (exact name): distinct callers, deal rows, units, the countries it was
     recorded under and its first and last sale."""
     named = deals.where(F.col("company").isNotNull())
-    totals = named.groupBy("company").agg(
-        F.count(F.lit(1)).alias("deal_rows"),
-        F.sum("quantity").alias("units"),
-        F.sort_array(F.collect_set("country")).alias("countries"),
-        F.min("sold_at").alias("first_sold_at"),
-        F.max("sold_at").alias("last_sold_at"),
+    per_caller = named.groupBy("company", "caller_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units"), F.collect_set("country").alias("_countries"),
+        F.min("sold_at").alias("_first"), F.max("sold_at").alias("_last"),
     )
-    callers = count_distinct_per(named, ["company"], "caller_id", "callers")
-    return callers.join(totals, "company").select(
-        "company", "callers", "deal_rows", "units", "countries", "first_sold_at", "last_sold_at"
+    return per_caller.groupBy("company").agg(
+        F.count("caller_id").alias("callers"),
+        F.sum("_rows").alias("deal_rows"),
+        F.sum("_units").alias("units"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("_countries")))).alias("countries"),
+        F.min("_first").alias("first_sold_at"),
+        F.max("_last").alias("last_sold_at"),
     )
 
 
@@ -535,20 +536,16 @@ def amount_quartiles(activity: DataFrame, staff: DataFrame, k: int = 4096) -> Da
     approximate quartiles of the amount over those pairs.
 
     The pairs are never formed.  Each id's amounts go into one KLL quantile sketch (in cents, so
-    exact); the sketch is repeated once per activity row of that id and area, which weights
-    every amount by its number of pairs, and the copies are merged per area.  Rows therefore
-    grow with activity rows, not pairs, and partial merges run before the shuffle.  Answers are
+    exact); every activity row of that id is joined to the sketch, which weights each amount by
+    its number of pairs, and the sketches are merged per area.  Rows therefore grow with activity
+    rows, not pairs, and partial merges run before the shuffle.  Answers are
     amounts of the group whose rank is within about 0.07% (k=4096) of the exact one.
     """
     cents = (F.col("sales_amount") * 100).cast("bigint")
     per_id = staff.where(F.col("sales_amount").isNotNull()).groupBy("id").agg(
         F.kll_sketch_agg_bigint(cents, k).alias("_sketch"), F.count(F.lit(1)).alias("_amounts")
     )
-    per_area = activity.groupBy("id", "area").agg(F.count(F.lit(1)).alias("_rows"))
-    copies = per_area.join(per_id, "id").select(
-        "area", "_amounts", F.explode(F.array_repeat("_sketch", F.col("_rows").cast("int"))).alias("_sketch")
-    )
-    merged = copies.groupBy("area").agg(
+    merged = activity.select("id", "area").join(per_id, "id").groupBy("area").agg(
         F.sum("_amounts").alias("n"), F.kll_merge_agg_bigint("_sketch").alias("_sketch")
     )
     quartiles = F.kll_sketch_get_quantile_bigint("_sketch", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))

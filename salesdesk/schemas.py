@@ -64,12 +64,19 @@ FINANCIALS = StructType(
     ]
 )
 
+#: Deals with the time at which each was delivered.
+DEAL_ARRIVALS = StructType([*DEALS.fields, StructField("delivered_at", TimestampType())])
+
+#: Tables by name; ``_next`` ones are the following delivery of the same table.
 TABLES: dict[str, StructType] = {
     "activity": ACTIVITY,
     "staff": STAFF,
     "deals": DEALS,
     "traders": TRADERS,
     "financials": FINANCIALS,
+    "traders_next": TRADERS,
+    "financials_next": FINANCIALS,
+    "deal_arrivals": DEAL_ARRIVALS,
 }
 
 # An integer written as an optional sign and decimal digits, with white space around it.

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
 import duckdb
 
-TABLES = ("activity", "staff", "deals", "traders", "financials")
+TABLES = ("activity", "staff", "deals", "traders", "financials", "traders_next", "financials_next", "deal_arrivals")
 
 
 def duck(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (n for n in TABLES if os.path.exists(f"{folder}/{n}.parquet")):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con.execute(sql).fetchall()
 
