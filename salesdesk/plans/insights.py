@@ -427,53 +427,35 @@ def _pair_moments(activity: DataFrame, staff: DataFrame, x_scale: float) -> Data
     (activity row, staff row) pair with the same id, usable rows only (calls made > 0, counts
     and amount non-null) — computed without forming the pairs.
 
-    Each side is reduced per id (per id and area for activity), so an id repeated on both sides
-    costs one row.  Sums are centred on the area means, found in a first pass, to keep the
-    precision of a two-pass variance; constant sides are detected exactly from min and max.
+    Each side is reduced per id (per id and area for activity) to its count, mean and spread, so
+    an id repeated on both sides costs one row, and each table's rows are shuffled once.  Means
+    are then centred on those of the area, which keeps the precision of a two-pass variance;
+    constant sides are detected exactly from min and max.
     Returns ``area, pairs, mx, my, sxy, sxx, syy, x_constant, y_constant``.
     """
     a = activity.where(
         (F.col("calls_made") > 0) & F.col("calls_successful").isNotNull()
     ).select("id", "area", (ratio("calls_successful", "calls_made") * x_scale).alias("x"))
     s = staff.where(F.col("sales_amount").isNotNull()).select("id", F.col("sales_amount").cast("double").alias("y"))
-    per_a = a.groupBy("id", "area").agg(
-        F.count(F.lit(1)).alias("na"), F.sum("x").alias("sx"), F.min("x").alias("x_lo"), F.max("x").alias("x_hi")
-    )
-    per_s = s.groupBy("id").agg(
-        F.count(F.lit(1)).alias("ns"), F.sum("y").alias("sy"), F.min("y").alias("y_lo"), F.max("y").alias("y_hi")
-    )
-    pairs = per_a.join(per_s, "id")
+    def reduced(rows: DataFrame, keys: list[str], v: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(f"n{v}"), F.avg(v).alias(f"a{v}"), (F.var_pop(v) * F.count(F.lit(1))).alias(f"q{v}"),
+            F.min(v).alias(f"{v}_lo"), F.max(v).alias(f"{v}_hi"),
+        )
+
+    pairs = reduced(a, ["id", "area"], "x").join(reduced(s, ["id"], "y"), "id").withColumn("w", F.col("nx") * F.col("ny"))
     means = pairs.groupBy(F.col("area").alias("_area")).agg(
-        (F.sum(F.col("sx") * F.col("ns")) / F.sum(F.col("na") * F.col("ns"))).alias("mx"),
-        (F.sum(F.col("sy") * F.col("na")) / F.sum(F.col("na") * F.col("ns"))).alias("my"),
-    )
-    # Centred sums per id: sum of (x - mx) and (x - mx)^2 over its activity rows, likewise y.
-    ca = a.join(means, a["area"].eqNullSafe(means["_area"])).groupBy("id", "area").agg(
-        F.sum(F.col("x") - F.col("mx")).alias("dx"), F.sum(F.pow(F.col("x") - F.col("mx"), 2)).alias("qx")
-    )
-    ids_areas = pairs.select("id", "area", "na", "ns", "x_lo", "x_hi", "y_lo", "y_hi")
-    cs = (
-        s.join(ids_areas.select("id", "area").distinct(), "id")
-        .join(means, F.col("area").eqNullSafe(means["_area"]))
-        .groupBy("id", "area")
-        .agg(F.sum(F.col("y") - F.col("my")).alias("dy"), F.sum(F.pow(F.col("y") - F.col("my"), 2)).alias("qy"))
-    )
-    keys = ["id", "area"]
-    centred = ids_areas.join(ca, [ids_areas[k].eqNullSafe(ca[k]) for k in keys]).select(
-        ids_areas["id"], ids_areas["area"], "na", "ns", "x_lo", "x_hi", "y_lo", "y_hi", "dx", "qx"
-    )
-    centred = centred.join(cs, [centred[k].eqNullSafe(cs[k]) for k in keys]).select(
-        centred["area"], "na", "ns", "x_lo", "x_hi", "y_lo", "y_hi", "dx", "qx", "dy", "qy"
-    )
-    totals = centred.groupBy("area").agg(
-        F.sum(F.col("na") * F.col("ns")).alias("pairs"),
-        F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
-        F.sum(F.col("qx") * F.col("ns")).alias("sxx"),
-        F.sum(F.col("qy") * F.col("na")).alias("syy"),
+        *((F.sum(F.col("w") * F.col(f"a{v}")) / F.sum("w")).alias(f"m{v}") for v in "xy")
+    )
+    dx, dy = F.col("ax") - F.col("mx"), F.col("ay") - F.col("my")
+    return pairs.join(means, F.col("area").eqNullSafe(F.col("_area"))).groupBy("area", "mx", "my").agg(
+        F.sum("w").alias("pairs"),
+        F.sum(F.col("w") * dx * dy).alias("sxy"),
+        F.sum(F.col("ny") * F.col("qx") + F.col("w") * dx * dx).alias("sxx"),
+        F.sum(F.col("nx") * F.col("qy") + F.col("w") * dy * dy).alias("syy"),
         (F.min("x_lo") == F.max("x_hi")).alias("x_constant"),
         (F.min("y_lo") == F.max("y_hi")).alias("y_constant"),
     )
-    return totals.join(means, totals["area"].eqNullSafe(means["_area"])).drop("_area")
 
 
 def rate_amount_correlation(activity: DataFrame, staff: DataFrame) -> DataFrame:

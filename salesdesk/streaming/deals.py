@@ -57,6 +57,8 @@ def read_deal_stream(
     else:
         text = StructType([StructField(f.name, StringType()) for f in schemas.DEALS.fields])
         reader = spark.readStream.schema(text).format("csv").options(**READ_OPTIONS).option("emptyValue", EMPTY_MARK)
+        # Quoted text may hold line breaks.
+        reader = reader.option("multiLine", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(source)
