@@ -294,6 +294,7 @@ STREAM_JOBS = {
     ),
     "hourly_country_units": ((), lambda st, statics, out, ckpt, once: streams.hourly_country_units(st, out, ckpt, once)),
     "daily_units": ((), lambda st, statics, out, ckpt, once: streams.daily_units_watermarked(st, out, ckpt, once=once)),
+    "daily_units_restated": ((), lambda st, statics, out, ckpt, once: streams.daily_units_restated(st, out, ckpt, once)),
     "caller_running_totals": (
         (),
         lambda st, statics, out, ckpt, once: streams.caller_running_totals(st, out, ckpt, once),
@@ -317,7 +318,8 @@ def run_stream(
     quarantine job takes ``clean,quarantine``)."""
     needed, start = STREAM_JOBS[job]
     statics = [read_input(spark, t, (inputs or {})[t], fmt) for t in needed]
-    stream = streams.read_deal_stream(spark, source, source_format)
+    schema = schemas.DEAL_ARRIVALS if job == "daily_units_restated" else schemas.DEALS
+    stream = streams.read_deal_stream(spark, source, source_format, schema=schema)
     query = start(stream, statics, out, checkpoint, once)
     log.info("streaming job %s started from %s into %s", job, source, out)
     if once:

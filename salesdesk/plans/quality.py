@@ -92,19 +92,9 @@ def split_traders(traders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad.select("id", "email", "country", "reason")
 
 
-def known_callers(activity: DataFrame, name: str = "_known") -> DataFrame:
-    """``(_caller, _known)`` for every distinct employee id of activity."""
-    return distinct_keys(activity, "id", "_caller").withColumn(name, F.lit(True))
-
-
-def with_known_caller(
-    deals: DataFrame, activity: DataFrame, name: str = "_known", ids: DataFrame | None = None
-) -> DataFrame:
-    """Flag deals whose caller has an activity row, via a left join to the distinct ids (pass
-    ``ids`` from :func:`known_callers` to reuse a prepared, e.g. cached, id table)."""
-    ids = known_callers(activity, name) if ids is None else ids
-    flagged = deals.join(ids, deals["caller_id"] == ids["_caller"], "left").drop("_caller")
-    return flagged.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+def known_callers(activity: DataFrame) -> DataFrame:
+    """``_caller``: every distinct employee id of activity."""
+    return distinct_keys(activity, "id", "_caller")
 
 
 def split_deals(deals: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:

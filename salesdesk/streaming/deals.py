@@ -26,7 +26,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -34,7 +34,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from salesdesk import schemas
 from salesdesk.functions.expressions import utc_date
 from salesdesk.operators.ranking import best_per_group, top_per_group
-from salesdesk.plans.quality import deals_rules, known_callers, with_known_caller
+from salesdesk.plans.quality import deals_rules, known_callers
 from salesdesk.plans.reports import area_copies
 from salesdesk.operators.rules import first_broken
 from salesdesk.sources.csv import EMPTY_MARK, READ_OPTIONS, type_text
@@ -45,7 +45,11 @@ DEAL_COLUMNS = [f.name for f in schemas.DEALS.fields]
 
 
 def read_deal_stream(
-    spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    schema: StructType = schemas.DEALS,
 ) -> DataFrame:
     """New deal files appearing in ``source`` as a streaming DataFrame with the declared schema.
 
@@ -53,16 +57,16 @@ def read_deal_stream(
     then typed, so that a quoted empty string stays ``""`` while an empty field is null.
     """
     if fmt != "csv":
-        reader = spark.readStream.schema(schemas.DEALS).format(fmt)
+        reader = spark.readStream.schema(schema).format(fmt)
     else:
-        text = StructType([StructField(f.name, StringType()) for f in schemas.DEALS.fields])
+        text = StructType([StructField(f.name, StringType()) for f in schema.fields])
         reader = spark.readStream.schema(text).format("csv").options(**READ_OPTIONS).option("emptyValue", EMPTY_MARK)
         # Quoted text may hold line breaks.
         reader = reader.option("multiLine", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(source)
-    return type_text(stream, schemas.DEALS) if fmt == "csv" else stream
+    return type_text(stream, schema) if fmt == "csv" else stream
 
 
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
@@ -71,6 +75,26 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
+#: Tasks that share the deals of one caller in a join with a static table.
+CALLER_SHARES = 8
+
+
+def _shared(static: DataFrame) -> DataFrame:
+    """One copy of every static row for each share of a caller's deals, kept between micro-batches."""
+    return static.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(CALLER_SHARES - 1)))).cache()
+
+
+def _join_caller(stream: DataFrame, static: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join deals with the static rows of their caller.
+
+    Micro-batches run without adaptive execution, which would split a caller with very many deals,
+    so each deal joins one of the copies made by :func:`_shared`, chosen by a hash of the deal.
+    """
+    deals = stream.withColumn("_deal_share", F.pmod(F.xxhash64(*stream.columns), F.lit(CALLER_SHARES)).cast("int"))
+    on = (deals["caller_id"] == static[key]) & (deals["_deal_share"] == static["_share"])
+    return deals.join(static, on, how).drop("_deal_share", "_share")
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with ``once=True`` to process everything available, then stop."""
     query.awaitTermination()
@@ -240,9 +264,9 @@ def quarantine_deals(
     Callers are checked against the distinct activity ids (a stream-static join).  Both tables
     get one ``batch_id=<n>`` folder per micro-batch, written from one cached batch.
     """
-    # The static side is reduced to distinct ids once and kept, not rescanned every micro-batch.
-    flagged = with_known_caller(stream, activity, ids=known_callers(activity).cache())
-    tagged = flagged.withColumn("reason", first_broken(deals_rules(F.col("_known")))).drop("_known")
+    flagged = _join_caller(stream, _shared(known_callers(activity)), "_caller", "left")
+    known = F.col("_caller").isNotNull()
+    tagged = flagged.withColumn("reason", first_broken(deals_rules(known))).drop("_caller")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -264,8 +288,7 @@ def country_department_units(
 ) -> StreamingQuery:
     """Keep units and deal rows per (country, area) current; each deal meets every activity row
     of its caller (the static side is reduced to ``(id, area, copies)`` and cached)."""
-    areas = area_copies(activity).cache()
-    joined = stream.join(areas, stream["caller_id"] == areas["id"])
+    joined = _join_caller(stream, _shared(area_copies(activity)), "id")
     totals = joined.groupBy("country", "area").agg(
         F.sum("copies").alias("deal_rows"), F.sum(F.col("quantity") * F.col("copies")).alias("units")
     )
@@ -283,9 +306,8 @@ def top_products(
     once: bool = True,
 ) -> StreamingQuery:
     """Keep the per-area top ``n`` products sold into ``country`` current (ties kept)."""
-    areas = area_copies(activity).cache()
     sold = stream.where(F.col("country") == F.lit(country))
-    joined = sold.join(areas, sold["caller_id"] == areas["id"])
+    joined = _join_caller(sold, _shared(area_copies(activity)), "id")
     totals = joined.groupBy("area", "product_sold").agg(
         F.sum(F.col("quantity") * F.col("copies")).alias("total_quantity")
     )
@@ -304,8 +326,8 @@ def best_salesperson(
 ) -> StreamingQuery:
     """Keep the best salesperson per country current by the report's rule: the name whose
     summed ``sales_amount`` over its deal rows there is largest, ties kept."""
-    amounts = staff.groupBy("id", "name").agg(F.sum("sales_amount").alias("_amount")).cache()
-    joined = stream.join(amounts, stream["caller_id"] == amounts["id"])
+    amounts = staff.groupBy("id", "name").agg(F.sum("sales_amount").alias("_amount"))
+    joined = _join_caller(stream, _shared(amounts), "id")
     totals = joined.groupBy("country", "name").agg(F.sum("_amount").cast("decimal(38,2)").alias("total_sales"))
 
     def finish(batch: DataFrame) -> DataFrame:
@@ -330,6 +352,24 @@ def hourly_country_units(stream: DataFrame, table: str, checkpoint: str, once: b
     return _start(writer, checkpoint, once)
 
 
+def daily_units_restated(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Keep each UTC sale day's units per country as they were known after every day of delivery.
+
+    ``stream`` has ``delivered_at`` besides the deal's columns.  Every row counts, however late.  The
+    state holds one row per sale day, country and day of delivery.
+    """
+    days = stream.groupBy(
+        utc_date("sold_at").alias("sale_date"), "country", utc_date("delivered_at").alias("delivery_date")
+    ).agg(F.count(F.lit(1)).alias("deal_rows"), F.sum(F.coalesce("quantity", F.lit(0))).alias("units"))
+
+    def finish(batch: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy("sale_date", "country").orderBy("delivery_date")
+        return batch.withColumn("units_known", F.sum("units").over(so_far))
+
+    writer = days.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table, finish))
+    return _start(writer, checkpoint, once)
+
+
 def caller_running_totals(
     stream: DataFrame, table: str, checkpoint: str, once: bool = True, compact_every: int = 50
 ) -> StreamingQuery:
@@ -347,6 +387,7 @@ __all__ = [
     "best_salesperson",
     "caller_running_totals",
     "country_department_units",
+    "daily_units_restated",
     "daily_units_watermarked",
     "dedup_deals",
     "hourly_country_units",

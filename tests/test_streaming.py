@@ -132,6 +132,34 @@ def test_daily_watermarked_stream_finalises_closed_days(spark, tables, workdir):
     assert max(r[0] for r in got) < last
 
 
+def test_restated_days_stream(spark, odd_dir, workdir):
+    arrivals = spark.read.schema(schemas.DEAL_ARRIVALS).parquet(f"{odd_dir}/deal_arrivals.parquet")
+    # Later deliveries come first, so every day is restated.
+    late = F.pmod(F.xxhash64("sold_at"), F.lit(4))
+    for files in ([3, 1], [0, 2]):
+        for number in files:
+            arrivals.where(late == number).repartition(1).write.mode("append").parquet(f"{workdir}/landing")
+        stream = S.read_deal_stream(spark, f"{workdir}/landing", max_files_per_trigger=1, schema=schemas.DEAL_ARRIVALS)
+        S.run(S.daily_units_restated(stream, f"{workdir}/restated", f"{workdir}/ckpt"))
+    keys = [utc_date("sold_at").alias("sale_date"), "country", utc_date("delivered_at").alias("delivery_date")]
+    days = arrivals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("quantity", F.lit(0))).alias("units")).collect()
+    want = Counter(
+        (d.sale_date, d.country, d.delivery_date, d.n, d.units,
+         sum(o.units for o in days if (o.sale_date, o.country) == (d.sale_date, d.country) and o.delivery_date <= d.delivery_date))
+        for d in days
+    )
+    assert Counter(rows_of(S.read_latest(spark, f"{workdir}/restated"))) == want
+
+
+def test_joins_share_the_deals_of_one_caller(spark, tables):
+    deals, activity, _ = tables
+    seller = deals.groupBy("caller_id").count().orderBy(F.desc("count")).first().caller_id
+    own = S._join_caller(deals.where(F.col("caller_id") == seller), S._shared(activity.limit(0)), "id", "left")
+    assert own.count() == deals.where(F.col("caller_id") == seller).count()
+    shares = deals.select(F.pmod(F.xxhash64(*deals.columns), F.lit(S.CALLER_SHARES)).alias("s")).groupBy("s").count()
+    assert shares.count() == S.CALLER_SHARES
+
+
 def test_command_line_streaming_job_resumes(spark, tables, workdir):
     from salesdesk import jobs
 
