@@ -52,50 +52,45 @@ SELECT company, product, score, rank() OVER (PARTITION BY company ORDER BY score
 
 #: Weeks forecast, and weeks held back to check the forecast.
 AHEAD = 4
-#: Latest weeks that count extra, and their share in the forecast.
-RECENT_WEEKS, RECENT_SHARE = 8, 0.25
 
 
 def weekly_forecast(deals: DataFrame) -> DataFrame:
     """Units per country, product and week: the last four complete weeks and the four after them.
 
-    Weeks run from Monday (UTC).  A forecast mixes the mean of all weeks with that of the latest
-    ones.  For the last complete weeks, which have ``actual_units``, it knows only deals sold before
-    the first of them, so that the two can be compared; without earlier weeks it is 0.
+    Weeks run from Monday (UTC).  The forecast is the median of all earlier weeks, those without a
+    sale included, which a few very large orders do not move.  For the last complete weeks, which
+    have ``actual_units``, it knows only the weeks before the first of them, so that the two can be
+    compared.  Without earlier weeks it is 0.
     """
     monday = F.trunc(utc_date("sold_at"), "week")
     # The week of the latest sale is not over yet; weeks are counted back from it.
     unfinished = deals.agg(F.max(monday)).scalar()
-    weeks = F.floor(F.datediff(unfinished, deals.agg(F.min(monday)).scalar()) / 7)
-    sold = deals.where("country IS NOT NULL AND product_sold IS NOT NULL").select(
-        "country", "product_sold", "quantity", F.floor(F.datediff(unfinished, monday) / 7).alias("ago")
-    )
-
-    def units(which: Column) -> Column:
-        return F.coalesce(F.sum(F.when(which, F.col("quantity"))), F.lit(0))
-
-    ago = F.col("ago")
-    totals = sold.where(ago > 0).groupBy("country", "product_sold").agg(
-        *(units(ago == k).alias(f"actual_{k}") for k in range(1, AHEAD + 1)),
-        *(units(ago > since).alias(f"all_{since}") for since in (0, AHEAD)),
-        *(units((ago > since) & (ago <= since + RECENT_WEEKS)).alias(f"recent_{since}") for since in (0, AHEAD)),
-    )
-
-    def forecast(since: int) -> Column:
-        past = weeks - since
-        mean = F.col(f"all_{since}") / past * (1 - RECENT_SHARE)
-        recent = F.col(f"recent_{since}") / F.least(past, F.lit(RECENT_WEEKS)) * RECENT_SHARE
-        return F.when(past > 0, mean + recent).otherwise(F.lit(0.0))
+    weeks = F.floor(F.datediff(unfinished, deals.agg(F.min(monday)).scalar()) / 7).cast("int")
+    ago = F.floor(F.datediff(unfinished, monday) / 7).cast("int")
+    sold = deals.where("country IS NOT NULL AND product_sold IS NOT NULL").select("country", "product_sold", "quantity", ago.alias("ago"))
+    weekly = sold.where("ago > 0").groupBy("country", "product_sold", "ago").agg(F.sum("quantity").alias("units"))
+    # One entry per week, however many deals there are.
+    pairs = weekly.groupBy("country", "product_sold").agg(F.map_from_entries(F.collect_list(F.struct("ago", "units"))).alias("found"))
+    pairs = pairs.withColumn("weeks", weeks)
+
+    def units(k: Column) -> Column:
+        return F.coalesce(F.try_element_at("found", k), F.lit(0).cast("long"))
+
+    def median_before(k: int) -> Column:
+        known = F.when(F.col("weeks") > k, F.sort_array(F.transform(F.sequence(F.lit(k + 1), "weeks"), units)))
+        middle = [F.get(known, F.floor((F.size(known) - odd) / 2).cast("int")) for odd in (0, 1)]
+        return F.coalesce((middle[0] + middle[1]) / 2, F.lit(0.0))
 
     def week(k: int) -> Column:
-        actual = F.col(f"actual_{k}") if k > 0 else F.lit(None).cast("long")
         return F.struct(
-            F.date_sub(unfinished, 7 * k).alias("week_start"), actual.alias("actual_units"),
-            forecast(AHEAD if k > 0 else 0).alias("forecast_units"),
+            F.date_sub(unfinished, 7 * k).alias("week_start"),
+            (units(F.lit(k)) if k > 0 else F.lit(None).cast("long")).alias("actual_units"),
+            F.col("tested" if k > 0 else "next").alias("forecast_units"),
         )
 
+    forecasts = pairs.withColumns({"tested": median_before(AHEAD), "next": median_before(0)})
     rows = F.array(*(week(k) for k in range(AHEAD, -AHEAD, -1)))
-    return totals.select("country", "product_sold", F.inline(rows))
+    return forecasts.select("country", "product_sold", F.inline(rows))
 
 
 def weekly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,8 +45,7 @@ def test_forecast_of_a_steady_and_of_a_new_product(spark):
     found = {(r.product_sold, r.week_start): (r.actual_units, r.forecast_units) for r in rows}
     weeks = [start.date() + dt.timedelta(weeks=k) for k in range(8, 16)]
     assert [found["Pen", w] for w in weeks] == [(7, 7.0)] * 4 + [(None, 7.0)] * 4
-    # 12 units in 12 weeks, and in the latest 8.
-    assert [found["Pad", w] for w in weeks] == [(0, 0.0)] * 3 + [(12, 0.0)] + [(None, 0.75 + 0.25 * 1.5)] * 4
+    assert [found["Pad", w] for w in weeks] == [(0, 0.0)] * 3 + [(12, 0.0)] + [(None, 0.0)] * 4
     assert len(found) == 16
 
 
