@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from salesdesk.llm.words import hashes, split_words
 from salesdesk.scratch import Scratch
 
-#: Bytes of text in a block, and of how many blocks one serves to learn the mixture.
-BLOCK_BYTES, LEARN_FROM = 4 << 20, 16
+#: Bytes of text in a block.
+BLOCK_BYTES = 4 << 20
 #: The end of a text, also what stands before its first word.
 END = np.uint64(0x9E3779B97F4A7C15)
 CLASSES = 48
@@ -115,18 +115,13 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
-def _texts(every: int):
-    """Every so many blocks, each compressed into one row."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, table in _blocks(batches):
-            if ((block >> 24) + block) % every == 0:
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                    stream.write_table(table)
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
-
-    return pack
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks, each compressed into one row."""
+    for block, table in _blocks(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(table)
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
 
 
 def _joined(texts: pd.DataFrame, totals: pd.DataFrame) -> tuple[pa.Table, _Tokens, np.ndarray, np.ndarray]:
@@ -159,15 +154,8 @@ def _held_out_shares(tokens: int):
         own = _own(t.text_of, t.word)
         word = np.maximum(words[t.word] - own, 0)
         pair = np.maximum(pairs[t.pair] - _own(t.text_of, t.pair), 0)
-        # A word before another occurs in the text as often as the word itself does.
-        uses = np.zeros(len(words))
-        before = np.zeros(len(t.word))
-        order = np.searchsorted(t.text_of, np.arange(table.num_rows + 1))
-        for a, b in zip(order, order[1:]):
-            np.add.at(uses, t.word[a:b], 1)
-            before[a:b] = uses[t.before[a:b]]
-            uses[t.word[a:b]] = 0
-        before = np.maximum(words[t.before] - before, 0)
+        # The word before a token is the token before it; a first word follows an end, which each text has once.
+        before = np.maximum(words[t.before] - np.roll(own, 1), 0)
         with np.errstate(divide="ignore", invalid="ignore"):
             after = np.where(pair > 0, np.round(-10 * np.log10(np.minimum(pair / before, 1))), -1)
             overall = np.where(word > 0, np.round(-10 * np.log10(word / tokens)), -1)
@@ -242,11 +230,10 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     tokens, known = (n or 0 for n in totals.where("block < 0").agg(F.sum("tokens"), F.sum("known")).first())
     own = totals.where("block >= 0").select("block", "slice", "words", "pairs")
 
-    def per_block(every: int, use, schema: str) -> DataFrame:
-        texts = rows.mapInArrow(_texts(every), "block long, rows binary")
-        mine = own.where((F.shiftright("block", 24) + F.col("block")) % every == 0)
-        return texts.groupBy("block").cogroup(mine.groupBy("block")).applyInPandas(use, schema)
+    def per_block(use, schema: str) -> DataFrame:
+        texts = rows.mapInArrow(_texts, "block long, rows binary")
+        return texts.groupBy("block").cogroup(own.groupBy("block")).applyInPandas(use, schema)
 
-    shares = per_block(LEARN_FROM, _held_out_shares(max(tokens, 1)), "class long, after double, overall double, n long")
+    shares = per_block(_held_out_shares(max(tokens, 1)), "class long, after double, overall double, n long")
     shares = shares.groupBy("class", "after", "overall").agg(F.sum("n").alias("n")).toPandas()
-    return per_block(1, _scores(tokens, known, learn_mixture(shares, known)), _RESULT)
+    return per_block(_scores(tokens, known, learn_mixture(shares, known)), _RESULT)

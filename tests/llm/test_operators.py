@@ -224,6 +224,16 @@ def test_language_model_counts_and_prefers_known_text(spark, docs, nothing):
     assert language_model.score_texts(nothing, F.lit(False)).count() == 0
 
 
+def test_language_model_learns_from_all_texts_however_they_are_split(spark):
+    lines = [(i, f"the cat {['sat', 'ran', 'slept'][i % 3]} on the {['mat', f'rug{i}'][i % 2]}") for i in range(80)]
+    df = spark.createDataFrame(lines, "doc_id long, text string")
+    whole, split = (
+        {r.doc_id: r.score for r in language_model.score_texts(rows, F.col("doc_id") % 7 == 2).collect()}
+        for rows in (df.coalesce(1), df.repartition(8))
+    )
+    assert split == pytest.approx(whole, abs=1e-6)
+
+
 @pytest.mark.parametrize("kind, label, limit", [(SubwordClassifier, "quality", 0.7), (ToxicityClassifier, "toxic", 0.3)])
 def test_classifiers_on_held_out_documents(spark, docs, nothing, small_dir, kind, label, limit):
     folder = small_dir.replace("sf0.001", "sf0.1")
