@@ -21,6 +21,9 @@ from salesdesk.scratch import Scratch
 TITLES = r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Господин|Госпожа)\.? "
 SECRET = r"(?<![A-Za-z])(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Values that begin with a digit: social security and card numbers, and network addresses.
+NUMBER = rf"(?:\d{{3}}-\d{{2,3}}-\d{{4}}\b|\d{{4}}(?:[ -]?\d{{4}}){{3}}\b|{OCTET}(?:\.{OCTET}){{3}}\b(?!\.\d))"
+PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4})"
 
 #: What to find.  A match is a kept beginning (:data:`KEPT`) and the value to replace.
 PATTERNS = (
@@ -29,11 +32,11 @@ PATTERNS = (
     SECRET + r"(?=[^\s\"']*[\p{L}0-9])[^\s\"']{6,}",
     r"\bAKIA[0-9A-Z]{16}\b",
     r"\b(?:ghp_|sk-)[A-Za-z0-9]{20,}",
-    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}\b",
+    # A phone number ends before another value, whose digits would otherwise seem to continue it.
+    rf"{PHONE}{{2,4}}?(?= {NUMBER})",
+    rf"{PHONE}{{2,4}}\b",
     r"\(\d{3}\) ?\d{3}-\d{4}\b",
-    r"\b\d{3}-\d{2,3}-\d{4}\b",
-    r"\b\d{4}(?:[ -]?\d{4}){3}\b",
-    rf"\b{OCTET}(?:\.{OCTET}){{3}}\b(?!\.\d)",
+    rf"\b{NUMBER}",
     r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?\b",
     rf"{TITLES}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 )

@@ -200,6 +200,17 @@ def test_surrogates_are_distinct_consistent_and_of_the_same_form(spark, docs, no
     assert surrogates.replace_personal_data(nothing, "key").count() == 0
 
 
+def test_surrogates_of_a_phone_number_end_before_the_next_value(spark):
+    # Invented phone number, addresses, card number and social security number.
+    phone, others = "+1 (826) 555-4081", ["190.137.223.204", "55.95.145.182", "10.1.2.3", "4111 1111 1111 1111", "523-45-6789"]
+    df = spark.createDataFrame([(k, f"call {phone} {v} or {v}") for k, v in enumerate(others)] + [(9, f"call {phone}")], "doc_id long, text string")
+    new = {r.doc_id: r.text for r in surrogates.replace_personal_data(df, "key").collect()}
+    assert phone not in new[9]
+    for k, value in enumerate(others):
+        after = new[k].removeprefix(f"{new[9]} ").split(" or ")
+        assert len(after) == 2 and after[0] == after[1] != value
+
+
 def test_surrogates_of_values_with_few_forms_stay_distinct(spark):
     # Invented secrets and addresses: more short values than there are values of their form.
     mails = [f"{c}@x.org" for c in "abcdefghijklmnopqrstuvwxyz"]
