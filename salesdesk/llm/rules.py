@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 #: Hash buckets of the two multinomials.
 BUCKETS = 1 << 14
-#: Trusted documents used at most, the first by hash of their id.
-TRUSTED_ROWS = 20_000
 #: Mean log ratio below which a document is rejected.
 THRESHOLD = -0.25
 
@@ -96,14 +94,13 @@ def _buckets(text: Column) -> Column:
 def fit_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> list[float]:
     """Per bucket, the log ratio of its frequency in trusted documents to that in all ``docs``.
 
-    ``trusted`` holds ids in a column ``doc_id``; at most :data:`TRUSTED_ROWS` of them are used.
+    ``trusted`` holds ids in a column ``doc_id``.
     Without a trusted document all ratios are zero, so the ratio rejects nothing.
     """
-    chosen = trusted.select(F.col(doc_id).alias("_id")).where("_id IS NOT NULL").distinct()
-    chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_ROWS).withColumn("_trusted", F.lit(1))
+    chosen = trusted.select(F.col(doc_id).alias("_id")).where("_id IS NOT NULL").distinct().withColumn("_trusted", F.lit(1))
     grams = (
         docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-        .join(F.broadcast(chosen), "_id", "left")
+        .join(chosen, "_id", "left")
         .select("_trusted", F.explode(_buckets(F.col("_text"))).alias("bucket"))
     )
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t")).collect()

@@ -183,6 +183,11 @@ def test_quality_counts_equal_brute_force(docs, nothing):
     assert rules.apply_rules(nothing, trusted).count() == 0
 
 
+def test_quality_ratios_count_every_trusted_document(spark):
+    df = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.col("id") % 7).alias("text"))
+    assert set(rules.fit_ratios(df, df.select("doc_id"))) == {0.0}
+
+
 def test_surrogates_are_distinct_consistent_and_of_the_same_form(spark, docs, nothing):
     # Invented personal data and secrets.
     text = "Mr. John Smith (bo.b1@x.org, 25.86.162.211) paid 4111111111111111; password=e3b3ed3cc8548923d6, ask Mrs. Anna Smith"
