@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdesk.llm import curve, encoding, language_model, nearest, rules, simhash, surrogates, warc
+from salesdesk.llm import centroids, curve, encoding, language_model, lines, nearest, ranked, rules, simhash, surrogates, warc
 from salesdesk.llm.subwords import SubwordClassifier
 from salesdesk.llm.toxicity import ToxicityClassifier
 from salesdesk.scratch import Scratch
@@ -124,3 +124,23 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every document; one document in seven is not learned from."""
     return language_model.score_texts(_table(spark, sf_dir, "documents"), held_out(parts=7))
+
+
+def documents_without_common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that many documents share, as a digest of what is left."""
+    return lines.drop_common_lines(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector with its cluster of forty, and a digest of the cluster's centroid."""
+    components = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    return centroids.cluster(_table(spark, sf_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(components, 256).alias("centroid_sha256")
+    )
+
+
+def documents_of_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, which may be copies of it."""
+    return ranked.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
