@@ -27,10 +27,22 @@ SLICE = 500
 
 
 @cache
-def _vocabulary(path: str) -> ByteBpe:
+def _encoder(path: str) -> ByteBpe:
     return ByteBpe.from_ranks(path)
 
 
+@cache
+def _decoder(path: str) -> ByteBpe:
+    return ByteBpe.decoder(path)
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Results go back to Spark slice by slice, so no task holds those of a whole batch."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            yield batch.slice(at, SLICE)
+
+
 def _new_columns(df: DataFrame, *names: str) -> None:
     taken = {c.lower() for c in df.columns} & {n.lower() for n in names}
     if taken:
@@ -49,13 +61,9 @@ def encode(df: DataFrame, text: str, ranks: str, into: str = "ids") -> DataFrame
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(ranks)
-        for batch in batches:
-            parts = [
-                _lists(list(vocabulary.encode(batch.slice(k, SLICE))), pa.int32())
-                for k in range(0, len(batch), SLICE)
-            ]
-            yield pa.concat_arrays(parts) if parts else _lists([], pa.int32())
+        vocabulary = _encoder(ranks)
+        for part in _slices(batches):
+            yield _lists(list(vocabulary.encode(part)), pa.int32())
 
     return df.withColumn(into, ids(F.col(text)))
 
@@ -69,10 +77,10 @@ def token_offsets(df: DataFrame, ids: str, ranks: str, into: str = "offsets") ->
 
     @F.arrow_udf("array<struct<first:int,after:int>>")
     def offsets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(ranks)
+        vocabulary = _decoder(ranks)
         kind = pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())]))
-        for batch in batches:
-            spans = [vocabulary.character_offsets(np.array(row or [], np.int64)) for row in batch.to_pylist()]
+        for part in _slices(batches):
+            spans = [vocabulary.character_offsets(np.array(row or [], np.int64)) for row in part.to_pylist()]
             yield pa.array([[{"first": a, "after": b} for a, b in row] for row in spans], kind)
 
     return df.withColumn(into, offsets(F.col(ids)))
@@ -84,10 +92,10 @@ def decode(df: DataFrame, ids: str, ranks: str, into: str = "decoded") -> DataFr
 
     @F.arrow_udf("binary")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(ranks)
-        for batch in batches:
-            ends = batch.offsets.to_numpy()
-            flat = batch.values.to_numpy(zero_copy_only=False)
+        vocabulary = _decoder(ranks)
+        for part in _slices(batches):
+            ends = part.offsets.to_numpy()
+            flat = part.values.to_numpy(zero_copy_only=False)
             yield pa.array([vocabulary.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return df.withColumn(into, texts(F.col(ids)))

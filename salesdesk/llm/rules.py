@@ -5,8 +5,9 @@ documents and in the whole corpus give two multinomials, and a document's score
 ratio of the two over its n-grams.  Every document is compared with one threshold, so equal texts
 always get equal verdicts.
 
-Everything is built-in DataFrame functions.  Only the bucket counts are shuffled, and they alone
-reach the driver.
+Everything is built-in DataFrame functions.  Texts are never shuffled: the ids of trusted documents,
+a bounded number, are sent to them.  Only the bucket counts are shuffled, and they alone reach the
+driver.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ BUCKETS = 1 << 14
 #: Mean log ratio below which a document is rejected.
 THRESHOLD = -0.25
 
+#: Trusted documents used at most, the first by hash of their id.
+TRUSTED = 1_000_000
+
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
@@ -91,16 +95,17 @@ def _buckets(text: Column) -> Column:
     return _with(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0)), hashed)
 
 
-def fit_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> list[float]:
+def fit_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", limit: int = TRUSTED) -> list[float]:
     """Per bucket, the log ratio of its frequency in trusted documents to that in all ``docs``.
 
-    ``trusted`` holds ids in a column ``doc_id``.
+    ``trusted`` holds ids in a column ``doc_id``; at most ``limit`` of them count as trusted.
     Without a trusted document all ratios are zero, so the ratio rejects nothing.
     """
-    chosen = trusted.select(F.col(doc_id).alias("_id")).where("_id IS NOT NULL").distinct().withColumn("_trusted", F.lit(1))
+    chosen = trusted.select(F.col(doc_id).alias("_id")).where("_id IS NOT NULL").distinct()
+    chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(limit).withColumn("_trusted", F.lit(1))
     grams = (
         docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-        .join(chosen, "_id", "left")
+        .join(F.broadcast(chosen), "_id", "left")
         .select("_trusted", F.explode(_buckets(F.col("_text"))).alias("bucket"))
     )
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t")).collect()

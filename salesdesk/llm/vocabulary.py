@@ -22,7 +22,7 @@ _SPACE = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{
 UNEVEN = rf"[{_SPACE}] | [{_SPACE}]|^ | $"
 
 #: Encoded words kept between batches before the store starts anew.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 250_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -65,7 +65,7 @@ def model_from_ranks(ranks: dict[bytes, int]) -> models.BPE:
 class ByteBpe:
     """Encode Arrow string arrays to token ids, and decode ids to bytes."""
 
-    def __init__(self, model: models.BPE, token_bytes: dict[int, bytes]):
+    def __init__(self, model: models.BPE | None, token_bytes: dict[int, bytes]):
         self.model, self.token_bytes = model, token_bytes
         self.split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         self._known: dict[str, bytes] = {}
@@ -84,6 +84,11 @@ class ByteBpe:
         ranks = read_ranks(path)
         return cls(model_from_ranks(ranks), {r: t for t, r in ranks.items()})
 
+    @classmethod
+    def decoder(cls, path: str) -> ByteBpe:
+        """From a rank file, for decoding only: without the merges, which take most of the memory."""
+        return cls(None, {r: t for t, r in read_ranks(path).items()})
+
     def ids(self, text: str) -> list[int]:
         tokenize, word = self.model.tokenize, text[1:-1]
         if text[:1] == " " and word.isalpha() and max(word) < LATIN_END and (text[-1] in ".," or "a" <= text[-1] <= "z"):

@@ -263,3 +263,28 @@ def test_classifiers_on_held_out_documents(spark, docs, nothing, small_dir, kind
     assert nothing.select(model.score(F.col("text"))).count() == 0
     unlabelled = kind.fit(docs, labels.where("false"), label)
     assert {r.s for r in docs.select(unlabelled.score(F.col("text")).alias("s")).collect()} == {0.5}
+
+
+def test_quality_scores_equal_brute_force(spark):
+    # Made-up texts: trusted ones and others use different words; one trusted id is listed twice.
+    rows = [(i, " ".join(f"{'good' if i % 3 else 'bad'}{(i * k) % 11}" + "," * (k % 2) for k in range(60))) for i in range(30)]
+    df = spark.createDataFrame([*rows, (None, "no id"), (50, None)], "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in [*range(1, 30, 3), 1, None, 99]], "doc_id long")
+
+    def buckets(text):
+        tokens = spark.sql(f"SELECT regexp_extract_all('{text}', r'{rules.TOKEN}', 0)").first()[0] if text else []
+        return [tuple(tokens[k : k + n]) for n in (1, 2) for k in range(len(tokens) - n + 1)] + [(t, None) for t in tokens[-1:]]
+
+    def place(gram):
+        return spark.range(1).select(F.pmod(F.xxhash64(*map(F.lit, gram)), F.lit(rules.BUCKETS))).first()[0]
+
+    texts = {i: buckets(t) for i, t in [*rows, (None, "no id")]}
+    known = {gram: place(gram) for gram in {g for own in texts.values() for g in own}}
+    raw, good = (Counter(known[g] for i, own in texts.items() if i in ids for g in own) for ids in (texts, range(1, 30, 3)))
+    all_raw, all_good = raw.total() + rules.BUCKETS, good.total() + rules.BUCKETS
+    for row in rules.apply_rules(df, trusted).where("doc_id < 50").collect():
+        own = [known[g] for g in texts[row.doc_id]]
+        want = np.mean([np.log((good[b] + 1) / all_good) - np.log((raw[b] + 1) / all_raw) for b in own])
+        assert row.score == pytest.approx(want) and row.kept == (not row.base_failed and want >= rules.THRESHOLD)
+    plan = rules.apply_rules(df, trusted)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" not in plan and "Python" not in plan
