@@ -57,10 +57,10 @@ def plan_revisits(pages: DataFrame, page_id: str = "page_id", payload: str = "ht
     ).drop("first")
 
 
-def write_archives(planned: DataFrame, path: str, compression: str = "gzip") -> None:
+def write_archives(planned: DataFrame, path: str, compression: str = "none") -> None:
     """Write the rows of :func:`plan_revisits` as WARC files in the new folder ``path``.
 
-    With ``compression="none"`` one archive can be read by several tasks.
+    Several tasks can read one archive, unless ``compression`` is one that cannot be split, as gzip.
     """
 
     def line(name: str, value: Column) -> Column:
@@ -89,12 +89,17 @@ def write_archives(planned: DataFrame, path: str, compression: str = "gzip") ->
     ).text(path)
 
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The text after each ``WARC/1.0`` line (first, what stands before any), in reading order."""
-    return spark.read.option("lineSep", MAGIC).text(path).select(
+def _pieces(spark: SparkSession, path: str, work: Scratch) -> DataFrame:
+    """The text after each ``WARC/1.0`` line (first, what stands before any), in reading order.
+
+    Archives are read, and pieces numbered, only once: another scan could cut the files elsewhere.
+    """
+    read = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"), "value",
     )
+    read.write.option("compression", "zstd").parquet(work.path("pieces"))
+    return spark.read.schema(read.schema).parquet(work.path("pieces"))
 
 
 def _exits(block: pd.DataFrame) -> pd.DataFrame:
@@ -160,7 +165,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
     def body(whole: Column) -> Column:
         return F.substring(whole, F.octet_length("header") + len(BREAK) + 1, F.col("content").cast("int"))
 
-    pieces = _pieces(spark, path).withColumns({"header": head, "content": F.when(size != "", size.cast("long"))})
+    read = _pieces(spark, path, work)
+    pieces = read.withColumns({"header": head, "content": F.when(size != "", size.cast("long"))})
     needed = F.octet_length("header") + len(BREAK) + F.col("content")
     pieces = pieces.withColumn("whole", needed <= F.octet_length("value"))
     columns = ["payload"] if payloads else []
@@ -191,7 +197,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
         "torn",
     )
     joined = (
-        _pieces(spark, path).join(torn, ["file", "block", "row"])
+        read.join(torn, ["file", "block", "row"])
         .groupBy("file", "start")
         .agg(F.array_sort(F.collect_list(F.struct("block", "row", "value"))).alias("parts"))
         .select("file", "start", F.array_join("parts.value", MAGIC).cast("binary").alias("text"))

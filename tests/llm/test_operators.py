@@ -152,13 +152,16 @@ def test_archives_ignore_records_inside_payloads(spark, tmp_path):
     inner = "x" * 50 + "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 7\r\n\r\nabcdefg\r\n\r\n" + "é" * 30
     rows = [(i, f"http://a/{i}\r\nX: 1", inner * (i % 4) + str(i) if i % 5 else ("same" * 40 if i % 2 else None)) for i in range(200)]
     pages = spark.createDataFrame([*rows, (None, None, "no id")], "page_id long, url string, html string")
-    warc.write_archives(warc.plan_revisits(pages).coalesce(2), f"{tmp_path}/w", "none")
+    warc.write_archives(warc.plan_revisits(pages).coalesce(2), f"{tmp_path}/w")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     try:
         found = warc.read_archives(spark, f"{tmp_path}/w", payloads=True).select(
             "*", warc.field("WARC-Record-ID").alias("id"), warc.field("WARC-Refers-To").alias("to")
-        ).collect()
+        )
+        # Files are cut elsewhere when the result is computed.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+        found = found.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     stored = {f"<urn:page:{i if i is not None else ''}>": (html or "").encode() for i, _, html in [*rows, (None, None, "no id")]}
