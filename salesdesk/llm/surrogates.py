@@ -4,6 +4,7 @@ A replacement is drawn from a keyed hash of the value alone, so a value gets the
 wherever it occurs, and looks like what it replaces: an address stays an address, digits stay
 digits, a card number keeps a valid check digit, a given name keeps its gender and script.  Each
 word of a name is a value of its own, so a person named in full and by family name stays one person.
+A name is known by the title before it, and then replaced wherever the same text mentions it.
 The distinct values of the whole corpus are then checked together: a replacement that two values
 share, or that is itself a value found in the corpus, is drawn again, and longer each time where
 short ones could run out.
@@ -18,7 +19,12 @@ from pyspark.sql import functions as F
 
 from salesdesk.scratch import Scratch
 
-TITLES = r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Господин|Госпожа)\.? "
+TITLES = (
+    r"\b(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Herrn?|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle"
+    r"|Señora?|Señorita|Sra?|Srta|Dra|Profesora?|Господин|Госпожа|Доктор|Профессор)\.? "
+)
+#: A word of a name; a possessive ending is no part of it.
+NAME_WORD = r"\p{Lu}(?:\p{L}|['-]\p{L}\p{L})+"
 SECRET = r"(?<![A-Za-z])(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Values that begin with a digit: social security and card numbers, and network addresses.
@@ -38,14 +44,16 @@ PATTERNS = (
     r"\(\d{3}\) ?\d{3}-\d{4}\b",
     rf"\b{NUMBER}",
     r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?\b",
-    rf"{TITLES}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    rf"{TITLES}{NAME_WORD}(?: {NAME_WORD})?",
 )
 FOUND = "|".join(PATTERNS)
 #: A sign that every match has; it is far quicker to look for.
 HINT = rf"[0-9@=:]|AKIA|ghp_|sk-|{TITLES}"
 KEPT = rf"^(?:{TITLES}|{SECRET}|AKIA|ghp_|sk-|\+\d{{1,3}}[ .-]?)"
 
-NAME = r"^\p{Lu}[\p{L}'-]+( \p{Lu}[\p{L}'-]+)?$"
+NAME = rf"^{NAME_WORD}( {NAME_WORD})?$"
+#: What may be another mention of a name, with or without a title.
+MENTION = rf"(?<![\p{{L}}\p{{N}}_'@-]){NAME_WORD}"
 
 #: Common given names by gender, lower case; other names are treated as family names.
 FEMALE = (
@@ -143,7 +151,9 @@ def replacement(value: Column, key: str, attempt: int) -> Column:
 
 def _draw(values: DataFrame, key: str, work: Scratch) -> DataFrame:
     """``(value, new)`` for the distinct ``values``, every ``new`` unlike all others and all values."""
-    still, settled, attempt = values, None, 0
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Drawing is slow for its few bytes, so it is dealt out by number.
+    still, settled, attempt = values.repartition(tasks, "value"), None, 0
     while True:
         drawn = work.table(still.withColumn("new", replacement(F.col("value"), key, attempt)), f"drawn-{attempt}")
         used = values.select(F.col("value").alias("new"))
@@ -158,37 +168,64 @@ def _draw(values: DataFrame, key: str, work: Scratch) -> DataFrame:
         attempt += 1
 
 
+def _mentions_replaced(text: Column, names: Column) -> Column:
+    """``text`` with every word that the map ``names`` lists replaced."""
+
+    def filled(words: Column) -> Column:
+        def new(k: Column) -> Column:
+            word = F.get(words, k)
+            return F.coalesce(F.try_element_at(names, word), word, F.lit(""))
+
+        return F.array_join(F.transform(F.split(text, MENTION, -1), lambda part, k: F.concat(part, new(k))), "")
+
+    # The words are found once per text, not once per word.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(MENTION), F.lit(0))), filled)[0]
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with every match of :data:`PATTERNS` in column ``text`` replaced.
+    """``docs`` with every match of :data:`PATTERNS` in column ``text`` replaced, and every other
+    mention of the names among them.
 
-    ``key`` is secret: without it replacements cannot be traced back.  All other columns, the
-    order of columns and the number of rows stay.  Null, empty and clean texts stay as they are,
-    repeated texts get the same result, and an empty table stays empty.
+    ``key`` is secret: without it replacements cannot be traced back.  All other columns, whatever
+    their names, the order of columns and the number of rows stay.  Null, empty and clean texts stay
+    as they are, repeated texts get the same result, and an empty table stays empty.
     """
     work = Scratch(docs.sparkSession, "surrogates")
     body, columns = F.col(text), docs.columns
     held = F.coalesce(body.rlike(HINT) & body.rlike(FOUND), F.lit(False))
+    # Helper columns beside the table's own: longer than any of its names.
+    digest, new_parts, names = (f"{stem}_{'_' * max(map(len, columns))}" for stem in ("digest", "parts", "names"))
 
-    texts = docs.where(held).select(F.sha2(body, 256).alias("_text"), F.regexp_extract_all(body, F.lit(FOUND), F.lit(0)).alias("found"))
-    texts = work.table(texts.groupBy("_text").agg(F.first("found").alias("found")), "texts")
-    matches = texts.select("_text", F.posexplode("found").alias("at", "match")).withColumn("kept", F.regexp_extract("match", KEPT, 0))
+    texts = docs.where(held).select(F.sha2(body, 256).alias("digest"), F.regexp_extract_all(body, F.lit(FOUND), F.lit(0)).alias("found"))
+    texts = work.table(texts.groupBy("digest").agg(F.first("found").alias("found")), "texts")
+    matches = texts.select("digest", F.posexplode("found").alias("at", "match")).withColumn("kept", F.regexp_extract("match", KEPT, 0))
     whole = F.substr("match", F.length("kept") + 1)
-    words = F.when(whole.rlike(NAME), F.split(whole, " ")).otherwise(F.array(whole))
+    # A secret can look like a name, but has no title before it.
+    named = whole.rlike(NAME) & F.col("kept").rlike(f"^{TITLES}$")
     matches = work.table(
-        matches.select("_text", "at", "kept", F.posexplode(words).alias("word", "value"))
+        matches.select("digest", "at", "kept", named.alias("named"), F.posexplode(F.when(whole.rlike(NAME), F.split(whole, " ")).otherwise(F.array(whole))).alias("word", "value"))
         .withColumn("kept", F.when(F.col("word") == 0, F.col("kept")).otherwise(" ")),
         "matches",
     )
     new = work.table(_draw(work.table(matches.select("value").distinct(), "values"), key, work), "new")
+    known = F.collect_list(F.when(F.col("named"), F.struct("value", "new")))
     filled = work.table(
-        matches.join(new, "value").groupBy("_text", "at")
-        .agg(F.array_join(F.array_sort(F.collect_list(F.struct("word", F.concat("kept", "new").alias("new"))))["new"], "").alias("new"))
-        .groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("_new")),
+        matches.join(new, "value").groupBy("digest", "at")
+        .agg(
+            F.array_join(F.array_sort(F.collect_list(F.struct("word", F.concat("kept", "new").alias("new"))))["new"], "").alias("new"),
+            known.alias("known"),
+        )
+        .groupBy(F.col("digest").alias(digest))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("at", "new"))).alias(new_parts),
+            F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("known")))).alias(names),
+        ),
         "filled",
     )
     # The text between the matches, each part followed by the replacement of the match after it.
     between = F.transform(
-        F.split(body, FOUND, -1), lambda part, k: F.concat(part, F.coalesce(F.get(F.col("_new"), k)["new"], F.lit("")))
+        F.split(body, FOUND, -1), lambda part, k: F.concat(part, F.coalesce(F.get(F.col(new_parts), k)["new"], F.lit("")))
     )
-    changed = docs.where(held).withColumn("_text", F.sha2(body, 256)).join(filled, "_text").withColumn(text, F.array_join(between, ""))
-    return docs.where(~held).select(*columns).union(changed.select(*columns))
+    changed = docs.where(held).withColumn(digest, F.sha2(body, 256)).join(filled, digest).withColumn(text, F.array_join(between, ""))
+    mentioned = F.when(F.size(names) == 0, body).otherwise(_mentions_replaced(body, F.col(names)))
+    return docs.where(~held).select(*columns).union(changed.withColumn(text, mentioned).select(*columns))

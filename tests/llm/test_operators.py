@@ -291,3 +291,17 @@ def test_quality_scores_equal_brute_force(spark):
         assert row.score == pytest.approx(want) and row.kept == (not row.base_failed and want >= rules.THRESHOLD)
     plan = rules.apply_rules(df, trusted)._jdf.queryExecution().toString()
     assert "SortMergeJoin" not in plan and "Python" not in plan
+
+
+def test_surrogates_reach_every_mention_of_a_name_and_no_other_column(spark):
+    # Invented people.
+    text = "Mr. John Smith wrote. John Smith left, Smith's dog stayed. Dr. Anna Jones came; Anna saw Blacksmith and the Joneses."
+    rows = [(1, text, "mine", "own", "kept"), (2, "John and Smith are not known here", "mine", "own", "kept")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _text string, _new string, digest string")
+    out = surrogates.replace_personal_data(df, "key")
+    new = {r.doc_id: r for r in out.collect()}
+    assert out.columns == df.columns and {tuple(r)[2:] for r in new.values()} == {("mine", "own", "kept")}
+    assert new[2].text == rows[1][1]
+    words = re.fullmatch(r"Mr\. (\w+) (\w+) wrote\. (\w+) (\w+) left, (\w+)'s dog stayed\. Dr\. (\w+) (\w+) came; (\w+) saw Blacksmith and the Joneses\.", new[1].text).groups()
+    assert words[:2] == words[2:4] and words[4] == words[1] and words[5] == words[7]
+    assert not set(words) & {"John", "Smith", "Anna", "Jones"} and len(set(words)) == 4
