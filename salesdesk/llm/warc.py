@@ -98,7 +98,7 @@ def _pieces(spark: SparkSession, path: str, work: Scratch) -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"), "value",
     )
-    read.write.option("compression", "zstd").parquet(work.path("pieces"))
+    read.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}).parquet(work.path("pieces"))
     return spark.read.schema(read.schema).parquet(work.path("pieces"))
 
 
@@ -170,25 +170,21 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
     needed = F.octet_length("header") + len(BREAK) + F.col("content")
     pieces = pieces.withColumn("whole", needed <= F.octet_length("value"))
     columns = ["payload"] if payloads else []
-    scanned = work.table(
-        pieces.select(
-            "file", "block", "row", F.octet_length("value").cast("long").alias("size"), "header", "content", "whole",
-            needed.alias("needed"), F.when(F.col("whole"), F.sha2(body(raw), 256)).alias("payload_sha256"),
-            *([F.when(F.col("whole"), body(raw)).alias("payload")] if payloads else []),
-        ),
-        "scanned",
+    contents = pieces.select(
+        "file", "block", "row", "header", "content", F.when(F.col("whole"), F.sha2(body(raw), 256)).alias("payload_sha256"),
+        *([F.when(F.col("whole"), body(raw)).alias("payload")] if payloads else []),
     )
     order = Window.partitionBy("file").orderBy("block", "row")
     before = F.coalesce(F.sum(F.col("size") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = work.table(
-        scanned.select("file", "block", "row", "size", "content", "needed", "whole")
+        pieces.select("file", "block", "row", F.octet_length("value").cast("long").alias("size"), "content", needed.alias("needed"), "whole")
         .withColumn("start", before - len(MAGIC))
         .withColumn("next", F.col("start") + len(MAGIC) + F.col("needed") + len(BREAK)),
         "placed",
     )
     reached = work.table(_reachable(placed.where("start >= 0 AND content IS NOT NULL"), work), "reached")
     found = work.table(placed.join(reached.withColumn("real", F.lit(True)), ["file", "start"], "left"), "found")
-    records = found.where("real").select("file", "block", "row", "start").join(scanned, ["file", "block", "row"])
+    records = found.where("real").select("file", "block", "row", "start").join(contents, ["file", "block", "row"])
 
     # Payloads with a WARC/1.0 line inside: put their pieces together again.
     owner = F.last(F.when(F.col("real"), F.struct("start", "whole")), ignorenulls=True).over(order)
