@@ -333,15 +333,15 @@ def accounts(deals: DataFrame) -> DataFrame:
     """Per company called (exact name): distinct callers, deal rows, units, the countries it was
     recorded under and its first and last sale."""
     named = deals.where(F.col("company").isNotNull())
-    per_caller = named.groupBy("company", "caller_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units"), F.collect_set("country").alias("_countries"),
-        F.min("sold_at").alias("_first"), F.max("sold_at").alias("_last"),
+    # A company's deals first shrink to a row per caller and country.
+    parts = named.groupBy("company", "caller_id", "country").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units"), F.min("sold_at").alias("_first"), F.max("sold_at").alias("_last")
     )
-    return per_caller.groupBy("company").agg(
-        F.count("caller_id").alias("callers"),
+    return parts.groupBy("company").agg(
+        F.count_distinct("caller_id").alias("callers"),
         F.sum("_rows").alias("deal_rows"),
         F.sum("_units").alias("units"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("_countries")))).alias("countries"),
+        F.sort_array(F.collect_set("country")).alias("countries"),
         F.min("_first").alias("first_sold_at"),
         F.max("_last").alias("last_sold_at"),
     )
@@ -669,6 +669,9 @@ def segments(activity: DataFrame, staff: DataFrame, k: int = 4, seed: int = 7) -
     measured = ["calls_made", "success_rate", "sales_amount"]
     complete = features.dropna(subset=measured)
     incomplete = features.where(" OR ".join(f"{name} IS NULL" for name in measured))
+    none = F.lit(None).cast("int").alias("segment")
+    if complete.isEmpty():
+        return incomplete.select("id", *measured, none)
     assembled = VectorAssembler(inputCols=measured, outputCol="_raw").transform(complete)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled).transform(
         assembled
@@ -681,7 +684,7 @@ def segments(activity: DataFrame, staff: DataFrame, k: int = 4, seed: int = 7) -
     finally:
         scaled.unpersist()
     found = model.transform(scaled).select("id", *measured, F.col("segment").cast("int").alias("segment"))
-    return found.union(incomplete.select("id", *measured, F.lit(None).cast("int").alias("segment")))
+    return found.union(incomplete.select("id", *measured, none))
 
 
 def employee_segments(spark: SparkSession, folder: str) -> DataFrame:

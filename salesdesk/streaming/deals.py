@@ -38,10 +38,13 @@ from salesdesk.plans.quality import deals_rules, known_callers
 from salesdesk.plans.reports import area_copies
 from salesdesk.operators.rules import first_broken
 from salesdesk.sources.csv import EMPTY_MARK, READ_OPTIONS, type_text
+from salesdesk.sources.snapshots import complete_snapshots
 
 log = logging.getLogger(__name__)
 
 DEAL_COLUMNS = [f.name for f in schemas.DEALS.fields]
+#: How folders of micro-batches are named.
+BATCH = "batch_id="
 
 
 def read_deal_stream(
@@ -174,23 +177,9 @@ def _remove(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def _list_batches(spark: SparkSession, table: str, prefix: str = "batch_id=") -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append((int(name.split("=", 1)[1]), status.getPath().toString()))
-    return sorted(found)
-
-
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete snapshot of a table published by a ``foreachBatch`` job."""
-    batches = _list_batches(spark, table)
+    batches = complete_snapshots(spark, table, BATCH)
     if not batches:
         raise FileNotFoundError(f"no complete snapshot in {table}")
     return spark.read.parquet(batches[-1][1])
@@ -202,7 +191,7 @@ def read_appended(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _latest_base(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    bases = _list_batches(spark, f"{table.rstrip('/')}/_base", prefix="base_id=")
+    bases = complete_snapshots(spark, f"{table.rstrip('/')}/_base", "base_id=")
     return bases[-1] if bases else None
 
 
@@ -215,7 +204,7 @@ def read_upserts(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     base = _latest_base(spark, table)
     after = base[0] if base is not None else -1
     parts = [
-        spark.read.parquet(path).withColumn("batch_id", F.lit(n)) for n, path in _list_batches(spark, table) if n > after
+        spark.read.parquet(path).withColumn("batch_id", F.lit(n)) for n, path in complete_snapshots(spark, table, BATCH) if n > after
     ]
     if base is not None:
         parts.append(spark.read.parquet(base[1]).withColumn("batch_id", F.lit(base[0])))
@@ -383,6 +372,61 @@ def caller_running_totals(
     return _start(writer, checkpoint, once)
 
 
+def silent_callers(stream: DataFrame, table: str, checkpoint: str, days: int = 30, once: bool = True) -> StreamingQuery:
+    """Keep the alerts of callers without a sale for ``days`` days current.
+
+    Per alert: ``caller_id``, ``last_sale``, ``alert_on`` and ``resumed_on``, the caller's next sale day.
+    Today is the latest sale day of all, so a caller's silence shows as soon as others sell on.  The
+    state holds each caller's distinct sale days, at most one entry a day; a late deal on a silent day
+    withdraws the alert or moves it in the next snapshot.
+    """
+    callers = stream.groupBy("caller_id").agg(F.collect_set(utc_date("sold_at")).alias("_days"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Read twice: for today, then for the alerts.
+        batch.persist()
+        try:
+            publish(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        today = batch.agg(F.max(F.array_max("_days"))).first()[0]
+        ordered = batch.select("caller_id", F.sort_array("_days").alias("_days"))
+        sales = F.transform("_days", lambda day, k: F.struct(day.alias("last_sale"), F.get(F.col("_days"), k + 1).alias("resumed_on")))
+        gap = F.datediff(F.coalesce(F.col("resumed_on"), F.date_add(F.lit(today).cast("date"), 1)), "last_sale")
+        return ordered.select("caller_id", F.inline(sales)).where(gap > days).select(
+            "caller_id", "last_sale", F.date_add("last_sale", days).alias("alert_on"), "resumed_on"
+        )
+
+    publish = _snapshot_writer(table, alerts)
+    return _start(callers.writeStream.outputMode("complete").foreachBatch(write), checkpoint, once)
+
+
+def match_deliveries(
+    deals: DataFrame, deliveries: DataFrame, table: str, checkpoint: str, since: str = "2024-10-01T00:00:00Z",
+    once: bool = True, compact_every: int = 50,
+) -> StreamingQuery:
+    """Count every deal sold from ``since`` on in both streams, to find what one of them lost or doubled.
+
+    Deals are the same if all their columns are, nulls included.  Per deal: ``deal_rows``,
+    ``log_rows`` and ``first_delivered_at``.  Either stream may be ahead by any time, so nothing is
+    ever dropped as late: the state holds the distinct deals.  Only deals that a micro-batch
+    changes are written, to an update log that :func:`read_upserts` reads by :data:`DEAL_COLUMNS`.
+    """
+    never = F.lit(None).cast("timestamp")
+    sides = [
+        deals.select(*DEAL_COLUMNS, F.lit(1).alias("_deal"), F.lit(0).alias("_log"), never.alias("_at")),
+        deliveries.select(*DEAL_COLUMNS, F.lit(0).alias("_deal"), F.lit(1).alias("_log"), F.col("delivered_at").alias("_at")),
+    ]
+    start = F.to_timestamp(F.lit(since))
+    matched = sides[0].union(sides[1]).where(F.col("sold_at") >= start).groupBy(*DEAL_COLUMNS).agg(
+        F.sum("_deal").alias("deal_rows"), F.sum("_log").alias("log_rows"), F.min("_at").alias("first_delivered_at")
+    )
+    writer = matched.writeStream.outputMode("update").foreachBatch(_log_writer(table, DEAL_COLUMNS, compact_every))
+    return _start(writer, checkpoint, once)
+
+
 __all__ = [
     "best_salesperson",
     "caller_running_totals",
@@ -392,11 +436,13 @@ __all__ = [
     "dedup_deals",
     "hourly_country_units",
     "land_deals",
+    "match_deliveries",
     "quarantine_deals",
     "read_appended",
     "read_deal_stream",
     "read_latest",
     "read_upserts",
     "run",
+    "silent_callers",
     "top_products",
 ]

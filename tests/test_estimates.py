@@ -152,3 +152,13 @@ def test_segments_cover_every_complete_employee_and_separate_them(spark, odd_dir
     within = sum(((z[labels == k] - z[labels == k].mean(axis=0)) ** 2).sum() for k in set(labels))
     total = ((z - z.mean(axis=0)) ** 2).sum()
     assert within < 0.6 * total
+
+
+def test_segments_without_complete_employees(spark):
+    from salesdesk import schemas
+    from salesdesk.plans import insights
+
+    activity = spark.createDataFrame([(1, "IT", None, None)], schemas.ACTIVITY)
+    staff = spark.createDataFrame([], schemas.STAFF)
+    assert [tuple(r) for r in insights.segments(activity, staff).collect()] == [(1, None, None, None, None)]
+    assert insights.segments(activity.limit(0), staff).count() == 0

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from salesdesk.plans import quality, reports, steps
+from salesdesk.plans import accounts, quality, reports, steps
 from tests.oracle import assert_matches
 
 TABLES = ("activity", "staff", "deals", "traders", "financials")
@@ -75,6 +75,19 @@ def test_deal_sums_stay_exact_under_skew(spark, skewed_dir, sort_merge_with_skew
         assert_matches(build(spark, skewed_dir), skewed_dir, sql)
 
 
+def test_timelines_of_a_hot_company_are_cut_into_days(spark, odd_dir, tmp_path, sort_merge_with_skew_splits):
+    deals = spark.read.parquet(f"{odd_dir}/deals.parquet")
+    pick = F.pmod(F.xxhash64(*deals.columns), F.lit(3)) == 0
+    hot = deals.limit(6_000).withColumns({"company": F.when(pick, "Hot").otherwise(F.col("company")), "product_sold": F.when(pick, "Pen").otherwise(F.col("product_sold"))})
+    hot.write.parquet(f"{tmp_path}/deals.parquet")
+    for build, sql in [
+        (accounts.account_handovers, accounts.HANDOVERS_SQL),
+        (accounts.overlapping_accounts, accounts.OVERLAPS_SQL),
+        (accounts.returned_sales, accounts.RETURNED_SALES_SQL),
+    ]:
+        assert_matches(build(spark, str(tmp_path)), str(tmp_path), sql)
+
+
 def test_skewed_fixture_has_a_hot_caller(spark, skewed_dir):
     deals = spark.read.parquet(f"{skewed_dir}/deals.parquet")
     top = deals.groupBy("caller_id").count().orderBy(F.desc("count")).first()["count"]

@@ -239,3 +239,45 @@ def test_compacted_log_survives_a_restart(spark, tables, workdir):
         F.count(F.lit(1)).alias("deal_rows"), F.sum("quantity").alias("units"), F.max("sold_at").alias("last_sold_at")
     )
     _same(S.read_upserts(spark, f"{workdir}/running", ["caller_id"]), want)
+
+
+def test_silent_callers_are_reported_until_late_deals_disprove_it(spark, workdir):
+    import datetime as dt
+
+    # Made-up sale days: caller 1 pauses for exactly 30 days and then 31, caller 2 stops, 3 sells on.
+    def land(*sales):
+        rows = [(c, "A", "Belgium", "Pen", None, dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=d)) for c, d in sales]
+        spark.createDataFrame(rows, schemas.DEALS).coalesce(1).write.mode("append").parquet(f"{workdir}/landing")
+        stream = S.read_deal_stream(spark, f"{workdir}/landing")
+        S.run(S.silent_callers(stream, f"{workdir}/alerts", f"{workdir}/ckpt"))
+        start = dt.date(2024, 1, 1)
+        days = lambda row: (None if d is None else (d - start).days for d in row)
+        return {(r[0], *days(r[1:])) for r in S.read_latest(spark, f"{workdir}/alerts").collect()}
+
+    assert land((1, 0), (2, 0), (3, 29)) == set()
+    # Day 30 is the thirtieth day without a sale of callers 1 and 2.
+    assert land((3, 30)) == {(1, 0, 30, None), (2, 0, 30, None)}
+    assert land((1, 31), (1, 61), (3, 62), (1, 31)) == {(1, 0, 30, 31), (2, 0, 30, None), (3, 30, 60, 62)}
+    # Late deals withdraw an alert and move another.
+    assert land((1, 15), (2, 20)) == {(2, 20, 50, None), (3, 30, 60, 62)}
+
+
+def test_deliveries_match_whichever_stream_is_ahead(spark, odd_dir, workdir):
+    deals, log = (spark.read.schema(schemas.TABLES[n]).parquet(f"{odd_dir}/{n}.parquet") for n in ("deals", "deal_arrivals"))
+    half = F.pmod(F.xxhash64("sold_at"), F.lit(2)) == 0
+    for now, logged in ((half, ~half), (~half, half)):
+        deals.where(now).repartition(2).write.mode("append").parquet(f"{workdir}/deals")
+        log.where(logged).repartition(2).write.mode("append").parquet(f"{workdir}/log")
+        streams = [S.read_deal_stream(spark, f"{workdir}/{n}", max_files_per_trigger=1, schema=s) for n, s in (("deals", schemas.DEALS), ("log", schemas.DEAL_ARRIVALS))]
+        S.run(S.match_deliveries(*streams, f"{workdir}/matched", f"{workdir}/ckpt", compact_every=3))
+    want = Counter()
+    first = {}
+    for row in deals.where("sold_at >= '2024-10-01'").collect():
+        want[tuple(row), "deal"] += 1
+    for row in log.where("sold_at >= '2024-10-01'").collect():
+        key = tuple(row)[:6]
+        want[key, "log"] += 1
+        first[key] = min(first.get(key, row.delivered_at), row.delivered_at)
+    got = S.read_upserts(spark, f"{workdir}/matched", S.DEAL_COLUMNS).collect()
+    assert len(got) == len({key for key, _ in want})
+    assert all((r.deal_rows, r.log_rows, r.first_delivered_at) == (want[tuple(r)[:6], "deal"], want[tuple(r)[:6], "log"], first.get(tuple(r)[:6])) for r in got)
