@@ -5,7 +5,8 @@ equal share for every word.  The mixture depends on how often the word before oc
 two, and its weights are learned by expectation-maximisation on documents held out of their own
 counts.
 
-Texts are handled in blocks of a few megabytes.  A block sends each distinct word and word pair once,
+Texts are handled in blocks of a few megabytes, written once and read in every pass, so that a block
+is the same in all of them however tasks are dealt out.  A block sends each distinct word and word pair once,
 as hashes with counts, to the range of hashes that the key falls in.  There the counts of all blocks
 are added up, and each block gets the totals back in the order of its keys.  So frequent words
 cost one entry per block, no key gathers rows, and the model never has to fit in one place.
@@ -13,7 +14,7 @@ cost one entry per block, no key gathers rows, and the model never has to fit in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -60,26 +61,50 @@ def _tokens(texts: pa.Array) -> _Tokens:
     return _Tokens(text_of, word, before, pair, words, pairs)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    """Numbered blocks of this task's rows; the same each time the same input is read."""
-    number, held, size = TaskContext.get().partitionId() << 24, [], 0
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbered blocks of this task's rows, each compressed into one row."""
+    number = TaskContext.get().partitionId() << 24
+
+    def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(pa.Table.from_batches(parts))
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
+
+    held, size = [], 0
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
             held.append(part)
             size += part.column("text").nbytes
             if size >= BLOCK_BYTES:
-                yield number, pa.Table.from_batches(held)
+                yield block(held)
                 number, held, size = number + 1, [], 0
     if held:
-        yield number, pa.Table.from_batches(held)
+        yield block(held)
+
+
+def _rows(block: bytes) -> pa.Table:
+    return pa.ipc.open_stream(block).read_all()
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Bytes of the same weight side by side, which compress better: most numbers are small."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(parts: Iterable[bytes], kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    columns = [np.frombuffer(part, np.uint8).reshape(width, len(part) // width) for part in parts]
+    return np.concatenate([np.zeros((width, 0), np.uint8), *columns], axis=1).T.copy().view(kind).ravel()
 
 
 def _counts(slices: int):
     """Per block and range of hashes: the sorted keys and how often learning documents hold them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, table in _blocks(batches):
+        for block, raw in ((b, r) for batch in batches for b, r in zip(batch.column("block"), batch.column("rows"))):
+            table = _rows(raw.as_py())
             tokens = _tokens(table["text"].combine_chunks())
             learned = table["learn"].to_numpy()[tokens.text_of].astype(np.float64)
             columns, cuts = {}, []
@@ -87,12 +112,12 @@ def _counts(slices: int):
                 times = np.bincount(key, learned, len(keys)).astype("<u4")
                 place = (keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
                 cut = np.searchsorted(place, np.arange(slices + 1, dtype=np.uint64))
-                columns[name] = [keys[a:b].astype("<u8").tobytes() for a, b in zip(cut, cut[1:])]
-                columns[f"{name}_n"] = [times[a:b].tobytes() for a, b in zip(cut, cut[1:])]
+                columns[name] = [_packed(keys[a:b].astype("<u8")) for a, b in zip(cut, cut[1:])]
+                columns[f"{name}_n"] = [_packed(times[a:b]) for a, b in zip(cut, cut[1:])]
                 cuts.append(np.diff(cut))
             full = np.flatnonzero(sum(cuts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(full), block)), pa.array(full.astype(np.int32)),
+                [pa.array(np.full(len(full), block.as_py())), pa.array(full.astype(np.int32)),
                  *(pa.array([column[k] for k in full], pa.binary()) for column in columns.values())],
                 names=["block", "slice", *columns],
             )
@@ -104,31 +129,22 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """Totals over all blocks, per block in the order of its keys; block -1 has the sums."""
     out = {"block": [*rows["block"], -1], "slice": [*rows["slice"], rows["slice"].iloc[0]]}
     for name in ("words", "pairs"):
-        keys = np.frombuffer(b"".join(rows[name]), "<u8")
+        keys = _unpacked(rows[name], "<u8")
         _, place = np.unique(keys, return_inverse=True)
-        totals = np.bincount(place, np.frombuffer(b"".join(rows[f"{name}_n"]), "<u4")).astype("<u8")
+        totals = np.bincount(place, _unpacked(rows[f"{name}_n"], "<u4")).astype("<u8")
         ends = np.cumsum([0, *(len(k) // 8 for k in rows[name])])
-        out[name] = [*(totals[place[a:b]].tobytes() for a, b in zip(ends, ends[1:])), b""]
+        out[name] = [*(_packed(totals[place[a:b]]) for a, b in zip(ends, ends[1:])), b""]
         if name == "words":
             out["tokens"] = [0] * len(rows) + [int(totals.sum())]
             out["known"] = [0] * len(rows) + [int((totals > 0).sum())]
     return pd.DataFrame(out)
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The blocks, each compressed into one row."""
-    for block, table in _blocks(batches):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            stream.write_table(table)
-        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
-
-
 def _joined(texts: pd.DataFrame, totals: pd.DataFrame) -> tuple[pa.Table, _Tokens, np.ndarray, np.ndarray]:
     """A block's rows and tokens, with the totals of its words and of its pairs."""
-    table = pa.ipc.open_stream(texts["rows"].iloc[0]).read_all()
+    table = _rows(texts["rows"].iloc[0])
     totals = totals.sort_values("slice")
-    words, pairs = (np.frombuffer(b"".join(totals[name]), "<u8").astype(np.float64) for name in ("words", "pairs"))
+    words, pairs = (_unpacked(totals[name], "<u8").astype(np.float64) for name in ("words", "pairs"))
     return table, _tokens(table["text"].combine_chunks()), words, pairs
 
 
@@ -222,8 +238,10 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
         (~F.coalesce(held_out, F.lit(False))).alias("learn"),
     )
-    counted = rows.mapInArrow(_counts(slices), "block long, slice int, words binary, words_n binary, pairs binary, pairs_n binary")
-    totals = Scratch(spark, "language-model").table(
+    work = Scratch(spark, "language-model")
+    blocks = work.table(rows.mapInArrow(_blocks, "block long, rows binary"), "blocks")
+    counted = blocks.mapInArrow(_counts(slices), "block long, slice int, words binary, words_n binary, pairs binary, pairs_n binary")
+    totals = work.table(
         counted.groupBy("slice").applyInPandas(_add_up, "block long, slice int, words binary, pairs binary, tokens long, known long"),
         "totals",
     )
@@ -231,8 +249,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     own = totals.where("block >= 0").select("block", "slice", "words", "pairs")
 
     def per_block(use, schema: str) -> DataFrame:
-        texts = rows.mapInArrow(_texts, "block long, rows binary")
-        return texts.groupBy("block").cogroup(own.groupBy("block")).applyInPandas(use, schema)
+        return blocks.groupBy("block").cogroup(own.groupBy("block")).applyInPandas(use, schema)
 
     shares = per_block(_held_out_shares(max(tokens, 1)), "class long, after double, overall double, n long")
     shares = shares.groupBy("class", "after", "overall").agg(F.sum("n").alias("n")).toPandas()

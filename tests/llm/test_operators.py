@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -305,3 +306,41 @@ def test_surrogates_reach_every_mention_of_a_name_and_no_other_column(spark):
     words = re.fullmatch(r"Mr\. (\w+) (\w+) wrote\. (\w+) (\w+) left, (\w+)'s dog stayed\. Dr\. (\w+) (\w+) came; (\w+) saw Blacksmith and the Joneses\.", new[1].text).groups()
     assert words[:2] == words[2:4] and words[4] == words[1] and words[5] == words[7]
     assert not set(words) & {"John", "Smith", "Anna", "Jones"} and len(set(words)) == 4
+
+
+def test_language_model_scores_equal_brute_force_however_files_are_cut(spark, tmp_path):
+    # Made-up sentences.
+    lines = [f"{['the', 'a'][i % 2]} {['cat', 'dog', 'cow'][i % 3]} {['sat', 'ran'][i * 7 % 5 % 2]} by {['mats', f'rug{i}'][i % 2]}" for i in range(90)]
+    spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(6).write.parquet(f"{tmp_path}/docs")
+    docs, held = spark.read.parquet(f"{tmp_path}/docs"), F.col("doc_id") % 7 == 2
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        scored = language_model.score_texts(docs, held)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+        got = {r.doc_id: r for r in scored.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    texts = [[*line.split(), None] for line in lines]
+    learned = [t for i, t in enumerate(texts) if i % 7 != 2]
+    words = Counter(w for t in learned for w in t)
+    pairs = Counter(p for t in learned for p in zip([None, *t], t))
+    total, known = words.total(), len(words)
+
+    def parts(before, word, own=()):
+        """The three estimates and the class of the word before, without the counts of the text ``own``."""
+        w, b = words[word] - list(own).count(word), words[before] - list(own).count(before)
+        p = pairs[before, word] - list(zip([None, *own], own)).count((before, word))
+        return p / b if b else 0, w / total, 1 / (known + 1), int(np.ceil(np.log2(b + 1)))
+
+    shares = Counter()
+    for text in learned:
+        for pair in zip([None, *text], text):
+            after, overall, _, kind = parts(*pair, own=text)
+            shares[kind, *(np.round(-10 * np.log10(x)) if x else -1 for x in (after, overall))] += 1
+    frame = pd.DataFrame([(*k, n) for k, n in shares.items()], columns=["class", "after", "overall", "n"])
+    mixture = language_model.learn_mixture(frame, known)
+    for i, text in enumerate(texts):
+        chances = [np.dot(mixture[kind], three) for *three, kind in (parts(*pair) for pair in zip([None, *text], text))]
+        assert got[i].score == pytest.approx(np.log10(chances).sum())
+        assert got[i].base_score == pytest.approx(sum(np.log10((words[w] + 1) / (total + known + 1)) for w in text))
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(text), sum(words[w] > 0 for w in text), total)
