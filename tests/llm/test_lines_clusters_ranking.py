@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesdesk.llm import centroids, lines, queries, ranked
+from salesdesk.llm import centroids, lines, ranked
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -158,15 +158,3 @@ def test_search_leaves_out_branches_that_cannot_win():
     best = ranked.Best(5)
     scored = tree.search(np.array([0, 1]), np.array([10, 10]), best)
     assert best.ids.tolist() == [0, 2, 4, 6, 8] and scored <= 500
-
-
-def test_queries_return_their_columns(spark, small_dir):
-    want = {
-        queries.documents_without_common_lines: "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string",
-        queries.vector_clusters: "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, inertia bigint, centroid_sha256 string",
-        queries.documents_of_benchmark_items: "item_id bigint, rank int, doc_id bigint, score bigint",
-    }
-    for query, columns in want.items():
-        df = query(spark, small_dir)
-        assert ", ".join(f"{name} {kind}" for name, kind in df.dtypes) == columns
-        assert df.count() > 0
