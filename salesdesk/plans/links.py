@@ -43,6 +43,8 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of ``people`` (``id`` and :data:`DETAILS`) that may be one person, and whether
     each of :data:`COMPARED` agrees: 1, 0, or null if a record lacks it.  Names may differ by a keystroke."""
     names = F.explode(F.array(*(F.struct(F.lit(c).alias("kind"), F.col(c).alias("name")) for c in NAMES)))
+    # A record becomes some eighty rows, so few bytes are worth many tasks.
+    people = people.repartition(int(people.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
     named = people.where("email IS NOT NULL").select("*", names.alias("shared")).where("shared.name IS NOT NULL")
     listed = named.select("id", F.struct(*DETAILS).alias("own"), "shared", _near_addresses().alias("near"))
     x, y = listed.alias("x"), listed.alias("y")
