@@ -1,11 +1,12 @@
 """Exact nearest vectors by integer inner product, reading sorted lists without random access.
 
-Vectors are compared in blocks.  Each block keeps one list per dimension, sorted by value.  A query
-reads every list from the end where its products are largest.  What it has read gives each vector
-an upper bound (unread components are no better than the last ones read) and, while the query has
-too few results, a lower bound.  Reading goes on until only a handful of vectors could still enter
-the query's best, and their scores are then computed in full.  The best scores found so far go on
-to the next block, so that later blocks are left sooner.
+Vectors are compared in blocks.  Each block keeps one list per component, sorted by value.  A query
+reads every list from the end where its products are largest, all lists down to the same product,
+and adds what it reads to the partial score of each vector.  No unread product is above the largest
+one that comes next, which bounds every score from above; the last entries of the lists bound it
+from below.  A query stops reading when the vectors that could still enter its best are so few that
+finishing their scores costs less than reading on.  The best scores found so far go on to the next
+block, and the first blocks are small, so that later ones are left early.
 
 All queries of a run are compared with all vectors.  They are sent to the tasks in groups of
 bounded size, one pass over the vectors for each group.
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 
 from salesdesk.scratch import Scratch
 
-#: Queries sent to the tasks at once, about; vectors per block; queries compared at once.
-QUERY_GROUP, BLOCK, TOGETHER = 16_384, 4_096, 256
-#: Shares of the lists read before bounds are looked at again.
-DEPTHS = (1 / 8, 1 / 4, 1 / 2, 1)
+#: Queries sent to the tasks at once, about; queries whose partial scores are kept at once.
+QUERY_GROUP, TOGETHER = 16_384, 256
+#: Vectors in the first block and in the largest.
+FIRST_BLOCK, BLOCK = 128, 4_096
+#: Products down to which lists are read before bounds are compared, as shares of the largest one.
+LEVELS = (1 / 4, 1 / 32, 0, -np.inf)
 
 
 class _Best:
@@ -45,36 +48,71 @@ class _Best:
             self.least[query] = scores[order[-1]]
 
 
-def _search(best: _Best, ids: np.ndarray, vectors: np.ndarray) -> None:
-    """Compare one block of vectors with all queries."""
-    n, few = len(ids), 8 * best.k
-    exact = float(np.abs(vectors).max(initial=0)) * float(np.abs(best.queries).max(initial=0)) * vectors.shape[1] < 2**53
-    kind = np.float64 if exact else np.int64
-    x = vectors.astype(kind)
-    lists = np.sort(x, axis=0)
-    for at in range(0, len(best.ids), TOGETHER):
-        open_ = np.arange(at, min(at + TOGETHER, len(best.ids)))
-        for depth in DEPTHS:
-            read = max(1, int(n * depth))
-            q = best.queries[open_].astype(kind)
-            up, down = np.maximum(q, 0), np.minimum(q, 0)
-            # Components not read yet are at most (for negative weights, at least) the last one read.
-            high, low = np.maximum(x, lists[n - read]), np.minimum(x, lists[read - 1])
-            upper = up @ high.T + down @ low.T
-            least = best.least[open_]
-            if depth < 1 and np.isinf(least).any() and n > best.k + 1:
-                sure = up @ np.where(x >= lists[n - read], x, lists[0]).T + down @ np.where(x <= lists[read - 1], x, lists[-1]).T
+def _search(best: _Best, ids: np.ndarray, vectors: np.ndarray) -> int:
+    """Compare one block of vectors with all queries; returns how many list entries were read."""
+    n, size = vectors.shape
+    largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(best.queries).max(initial=0))
+    if largest * size >= 2**53:
+        # Partial scores would be rounded.
+        for query, weights in enumerate(best.queries):
+            best.add(query, ids, vectors @ weights)
+        return n * size
+    order = np.argsort(vectors, axis=0).T
+    lists = np.take_along_axis(vectors.T, order, 1).astype(float)
+    groups = (range(at, min(at + TOGETHER, len(best.ids))) for at in range(0, len(best.ids), TOGETHER))
+    return sum(_read_lists(best, group, ids, vectors, order, lists) for group in groups)
+
+
+def _read_lists(best: _Best, group: range, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, lists: np.ndarray) -> int:
+    """Read the sorted ``lists`` (``order`` names the vector of each entry) for a group of queries."""
+    n, size = vectors.shape
+    weights = best.queries[group.start : group.stop].astype(float)
+    rising = weights > 0
+    component = np.arange(size)
+    # Lists are read from the top for positive weights and from the bottom for negative ones.
+    first = start = np.where(weights < 0, 0, n)
+    least = np.where(rising, lists[:, 0], lists[:, -1]) * weights
+    most = (np.where(rising, lists[:, -1], lists[:, 0]) * weights).max(1)
+    score, seen, sure = (np.zeros((len(weights), n), kind) for kind in (float, np.int16, float))
+    open_, read = np.arange(len(weights)), 0
+    for level in LEVELS:
+        stop = np.where(rising, 0, n)
+        if np.isfinite(level):
+            for c in component:
+                up, down = np.flatnonzero(weights[:, c] > 0), np.flatnonzero(weights[:, c] < 0)
+                stop[up, c] = np.searchsorted(lists[c], level * most[up] / weights[up, c], "right")
+                stop[down, c] = np.searchsorted(lists[c], level * most[down] / weights[down, c], "left")
+        stop = np.where(rising, np.minimum(stop, start), np.maximum(stop, start))
+        unread = np.where(rising, stop, n - stop)
+        following = lists[component, np.clip(np.where(rising, stop - 1, stop), 0, n - 1)] * weights
+        # Lists not begun add at most their largest product, the others at most what comes next.
+        begun = stop != first
+        whole = np.where(~begun & (unread > 0), following, 0).sum(1)
+        partly = begun & (unread > 0)
+        bound = np.where(partly.any(1), np.where(partly, following, -np.inf).max(1), 0)
+        going = []
+        for query in open_:
+            ends = np.sort([start[query], stop[query]], axis=0).T.tolist()
+            at = np.concatenate([order[c, a:b] for c, (a, b) in enumerate(ends)])
+            lengths = [b - a for a, b in ends]
+            gain = np.concatenate([lists[c, a:b] for c, (a, b) in enumerate(ends)]) * np.repeat(weights[query], lengths)
+            score[query] += np.bincount(at, gain, n)
+            seen[query] += np.bincount(at, minlength=n).astype(np.int16)
+            read += len(at)
+            enough = best.least[group[query]]
+            if np.isinf(enough) and n > best.k + 1:
+                sure[query] += np.bincount(at, gain - np.repeat(least[query], lengths), n)
                 # One more than k, since the query itself may be among them.
-                least = np.maximum(least, np.partition(sure, n - best.k - 1, axis=1)[:, n - best.k - 1])
-            able = upper >= least[:, None]
-            done = (able.sum(1) <= few) | (depth == 1)
-            for row in np.flatnonzero(done):
-                left = np.flatnonzero(able[row])
-                if len(left):
-                    best.add(open_[row], ids[left], (x[left] @ q[row]).astype(np.int64))
-            open_ = open_[~done]
-            if not len(open_):
-                break
+                enough = np.partition(sure[query], n - best.k - 1)[n - best.k - 1] + least[query].sum()
+            able = np.flatnonzero(score[query] + whole[query] + (begun[query].sum() - seen[query]) * bound[query] >= enough)
+            if len(able) * size <= unread[query].sum() or not unread[query].any():
+                best.add(group[query], ids[able], vectors[able] @ best.queries[group[query]])
+            else:
+                going.append(query)
+        open_, start = np.array(going, int), stop
+        if not going:
+            break
+    return read
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id", vector: str = "embedding", scale: int = 256) -> DataFrame:
@@ -99,15 +137,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id",
     def against(asked: dict[int, tuple[np.ndarray, np.ndarray]]):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = {size: _Best(ids, q, k) for size, (ids, q) in asked.items()}
+            block = FIRST_BLOCK
             for batch in batches:
                 ids, lists = batch.column("id").to_numpy(), batch.column("v")
                 ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
                 sizes = np.diff(ends)
                 for size in set(sizes.tolist()) & best.keys():
                     own = np.flatnonzero(sizes == size)
-                    for at in range(0, len(own), BLOCK):
-                        part = own[at : at + BLOCK]
+                    while len(own):
+                        part, own = own[:block], own[block:]
                         _search(best[size], ids[part], flat[ends[part][:, None] + np.arange(size)])
+                        block = min(2 * block, BLOCK)
             for found in best.values():
                 for query, (ids, scores) in zip(found.ids, found.found):
                     if len(ids):
@@ -123,6 +163,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id",
             for size in {len(r.v) for r in own}
         }
         part = rows.select("id", "v").mapInArrow(against(asked), "query_id long, vec_id long, score long")
+        # Written before the next group is collected, so that one group at a time is held here.
+        part = work.table(part, f"found-{group}")
         found = part if found is None else found.union(part)
     if found is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")

@@ -148,6 +148,33 @@ def test_top_k_equals_brute_force(spark):
     assert nearest.top_k(df.where("false"), F.col("vec_id") % 50 == 0, 5).count() == 0
 
 
+@pytest.mark.parametrize("spread, most", [(3.0, 0.3), (0.0, 0.75)])
+def test_lists_are_left_early(spread, most):
+    """Few entries are read when few components matter, and not all of them for even vectors."""
+    chance = np.random.default_rng(8)
+    vectors = (chance.normal(size=(6_000, 32)) * 300 * np.exp(-spread * np.arange(32) / 8)).astype(np.int64)
+    vectors[7], vectors[11] = 0, vectors[4_000]
+    ids = chance.permutation(6_000)
+    best, read, at, block = nearest._Best(ids[:20], vectors[:20], 5), 0, 0, nearest.FIRST_BLOCK
+    while at < len(ids):
+        read += nearest._search(best, ids[at : at + block], vectors[at : at + block])
+        at, block = at + block, min(2 * block, nearest.BLOCK)
+    assert 0 < read < most * 20 * vectors.size
+    for query in range(20):
+        scores = vectors @ vectors[query]
+        order = [j for j in np.lexsort((ids, -scores)) if j != query][:5]
+        assert best.found[query][0].tolist() == ids[order].tolist()
+        assert best.found[query][1].tolist() == scores[order].tolist()
+
+
+def test_search_of_huge_components_is_exact():
+    """Products beyond the exact range of doubles are compared as integers."""
+    vectors = np.array([[2**30, 1], [2**30, 2], [2**30, 3], [-(2**30), 9]], np.int64)
+    best = nearest._Best(np.array([0]), vectors[:1], 2)
+    nearest._search(best, np.arange(4), vectors)
+    assert best.found[0][0].tolist() == [2, 1] and best.found[0][1].tolist() == [2**60 + 3, 2**60 + 2]
+
+
 def test_archives_ignore_records_inside_payloads(spark, tmp_path):
     # Made-up pages that contain whole WARC records; small blocks spread a file over many tasks.
     inner = "x" * 50 + "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 7\r\n\r\nabcdefg\r\n\r\n" + "é" * 30
