@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -35,12 +34,16 @@ PATTERNS = (
     r"(?i)\b(hate|hasse|déteste|odio) (you|dich|te|toi)\b",
     r"[A-Z]{4,}!{2,}",
 )
-#: Lexicon voters learned from labels, for whole words and for each length of word beginning.
+#: Lexicon voters learned from labels, for whole words and for each length of word beginning, and
+#: as many again for those that a text uses more than once.
 LEXICONS, BEGINNINGS = 6, (4, 5, 6, 7)
 #: A word enters a lexicon if it stands in so many toxic documents and in few others.
 LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.8
 #: How often a person's mark is taken to be right; it is one more vote.
 PERSON = 0.995
+#: Weight of a silent voter's evidence: most voters know the words of one language only, so their
+#: silence on a text in another says little.
+SILENCE = 0.25
 #: Labelled documents used at most.
 SAMPLE_ROWS = 4_000
 BUCKETS = 1 << 20
@@ -57,6 +60,27 @@ def _units(words: np.ndarray) -> np.ndarray:
     return (np.column_stack(kinds) % np.uint64(BUCKETS)).astype(np.int64).reshape(len(words), -1)
 
 
+def _again(units: np.ndarray) -> np.ndarray:
+    """Buckets that stand for the second use of a unit in one document."""
+    return (units * 40_503 + 12_289) % BUCKETS
+
+
+def _units_of_texts(words: Words, used: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of unit ``(text, bucket)``, each pair once; then the same for units used again.
+
+    A telling word may stand in a clean text once, but seldom twice.  With ``used``, a mark per
+    bucket, only marked buckets are looked for.
+    """
+    for units in _units(words.distinct).T:
+        at = words.text_of * BUCKETS + units[words.code]
+        if used is not None:
+            at = at[(used[units] | used[_again(units)])[words.code]]
+        at, times = np.unique(at, return_counts=True)
+        yield at // BUCKETS, at % BUCKETS
+        at = at[times > 1]
+        yield at // BUCKETS, _again(at % BUCKETS)
+
+
 class Voters(NamedTuple):
     """``lexicon`` holds the voter of each bucket, -1 for none."""
 
@@ -64,17 +88,16 @@ class Voters(NamedTuple):
 
     @property
     def count(self) -> int:
-        return LEXICONS * (1 + len(BEGINNINGS)) + len(INSULTS) + len(PATTERNS)
+        return 2 * LEXICONS * (1 + len(BEGINNINGS)) + len(INSULTS) + len(PATTERNS)
 
     def votes(self, texts: pa.Array, words: Words) -> np.ndarray:
         """A row of zeros and ones per text."""
         out = np.zeros((words.texts, self.count), bool)
-        units = self.lexicon[_units(words.distinct)]
-        for kind in range(units.shape[1]):
-            voter = units[:, kind][words.code]
-            fired = voter >= 0
-            out[words.text_of[fired], voter[fired] + kind * LEXICONS] = True
-        at = LEXICONS * units.shape[1]
+        at = 0
+        for text, unit in _units_of_texts(words, self.lexicon >= 0):
+            voter = self.lexicon[unit]
+            out[text[voter >= 0], at + voter[voter >= 0]] = True
+            at += LEXICONS
         bare = np.array([w.strip(".,;:!?\"'()") for w in words.distinct], object)
         for insults in INSULTS.values():
             listed = np.isin(hashes(bare), hashes(np.array(insults.split(), object)))[words.code] if len(bare) else []
@@ -125,7 +148,7 @@ class LabelModel:
     def chance(self, votes: np.ndarray, marked: np.ndarray) -> np.ndarray:
         """Chance per document, from its votes and from the mark (0 or 1) that a person gave it."""
         fired = np.log(self.on_toxic / self.on_clean) * self.weight
-        silent = np.log((1 - self.on_toxic) / (1 - self.on_clean)) * self.weight
+        silent = np.log((1 - self.on_toxic) / (1 - self.on_clean)) * self.weight * SILENCE
         odds = np.log(self.prior / (1 - self.prior)) + np.where(votes, fired, silent).sum(1)
         odds += np.where(marked == 1, 1, -1) * np.log(PERSON / (1 - PERSON))
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
@@ -157,8 +180,7 @@ class ToxicityClassifier:
     """Scores texts with the chance that they are toxic."""
 
     def __init__(self, weights: np.ndarray, bias: float):
-        self.units = np.flatnonzero(weights)
-        self.weights, self.bias = weights[self.units], bias
+        self.weights, self.bias = weights.astype(np.float32), bias
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id", text: str = "text") -> ToxicityClassifier:
@@ -204,15 +226,10 @@ class ToxicityClassifier:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words = split_words(texts, lower=True)
-        units = _units(words.distinct)
-        place = np.searchsorted(self.units, units)
-        known = np.isin(units, self.units)
         total = np.full(words.texts, self.bias)
-        # Each unit counts once per text, as in training.
-        kinds = [(words.text_of[k], place[:, c][words.code][k]) for c in range(units.shape[1]) if len(words.code) and (k := known[:, c][words.code]).any()]
-        if kinds:
-            pairs = pd.DataFrame({"text": np.concatenate([t for t, _ in kinds]), "unit": np.concatenate([u for _, u in kinds])}).drop_duplicates()
-            total += np.bincount(pairs["text"], self.weights[pairs["unit"]], words.texts)
+        # Short words are their own beginnings; each unit counts once per text, as in training.
+        found = np.unique(np.concatenate([text * BUCKETS + unit for text, unit in _units_of_texts(words, self.weights != 0)]))
+        total += np.bincount(found // BUCKETS, self.weights[found % BUCKETS], words.texts)
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
     def score(self, text: Column) -> Column:
@@ -229,8 +246,9 @@ class ToxicityClassifier:
 
 
 def _distinct_units(words: Words) -> list[bytes]:
-    units, order = _units(words.distinct), np.searchsorted(words.text_of, np.arange(words.texts + 1))
-    return [np.unique(units[np.unique(words.code[a:b])]).tobytes() for a, b in zip(order, order[1:])]
+    found = np.unique(np.concatenate([text * BUCKETS + unit for text, unit in _units_of_texts(words)]))
+    ends = np.searchsorted(found, np.arange(words.texts + 1) * BUCKETS)
+    return [(found[a:b] % BUCKETS).tobytes() for a, b in zip(ends, ends[1:])]
 
 
 def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

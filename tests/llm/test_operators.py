@@ -289,6 +289,8 @@ def test_classifiers_on_held_out_documents(spark, docs, nothing, small_dir, kind
     model = kind.fit(table, labels.where(~held), label)
     scored = table.where(held).join(labels, "doc_id").select(label, (model.score(F.col("text")) >= limit).cast("int").alias("said"))
     assert scored.where(F.col(label) == F.col("said")).count() >= 0.97 * scored.count()
+    right = scored.groupBy(label).agg(F.avg((F.col(label) == F.col("said")).cast("int")).alias("share")).collect()
+    assert len(right) == 2 and min(r.share for r in right) >= 0.9
     odd = docs.select(model.score(F.col("text")).alias("s")).collect()
     assert len(odd) == docs.count() and all(0 <= r.s <= 1 for r in odd)
     assert nothing.select(model.score(F.col("text"))).count() == 0
