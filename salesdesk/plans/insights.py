@@ -24,17 +24,6 @@ def _no_texts():
     return F.array().cast("array<string>")
 
 
-def count_distinct_per(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Exact number of distinct non-null ``value`` per ``keys`` (groups without one are absent).
-
-    The pairs are de-duplicated first (partially in every map task) and then counted, as a
-    separate aggregate: mixing a distinct count with other aggregates makes Spark expand every
-    input row once per distinct column before the shuffle.
-    """
-    pairs = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
-    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 # --------------------------------------------------------------------------------------------
 # Employee scorecard
 
@@ -602,11 +591,13 @@ def email_domains(traders: DataFrame, countries: Sequence[str] = DEFAULT_CLIENT_
     )
     domain = F.when(F.col("address").contains("@"), F.substring_index("address", "@", -1))
     rows = rows.withColumn("domain", domain)
-    keys = ["country", "domain"]
-    addresses = count_distinct_per(rows, keys, "address", "addresses")
-    clients = count_distinct_per(rows, keys, "id", "clients")
-    joined = addresses.join(clients, [addresses[k].eqNullSafe(clients[k]) for k in keys])
-    return joined.select(*[addresses[k] for k in keys], "addresses", "clients")
+    # One row per thing to count, so that a single pass finds the distinct ones of both kinds.
+    no_id = F.lit(None).cast(traders.schema["id"].dataType)
+    things = F.array(
+        F.struct("address", no_id.alias("id")), F.struct(F.lit(None).cast("string").alias("address"), F.col("id"))
+    )
+    distinct = rows.select("country", "domain", F.inline(things)).distinct()
+    return distinct.groupBy("country", "domain").agg(F.count("address").alias("addresses"), F.count("id").alias("clients"))
 
 
 def email_domain_reach(spark: SparkSession, folder: str) -> DataFrame:

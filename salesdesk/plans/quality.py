@@ -114,26 +114,6 @@ def split_deals(deals: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataF
     return clean, bad.unionByName(unknown)
 
 
-def activity_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    (activity,) = read_tables(spark, folder, "activity")
-    return split_activity(activity)[1]
-
-
-def staff_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    (staff,) = read_tables(spark, folder, "staff")
-    return split_staff(staff)[1]
-
-
-def traders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    (traders,) = read_tables(spark, folder, "traders")
-    return split_traders(traders)[1]
-
-
-def deals_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    deals, activity = read_tables(spark, folder, "deals", "activity")
-    return split_deals(deals, activity)[1]
-
-
 ACTIVITY_QUARANTINE_SQL = """
 SELECT *, CASE
   WHEN area IS NULL THEN 'area_missing'

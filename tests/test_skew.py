@@ -55,9 +55,14 @@ def sort_merge_with_skew_splits(spark):
             spark.conf.set(k, v)
 
 
+def unusable_deals(spark, folder):
+    deals, activity = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("deals", "activity"))
+    return quality.split_deals(deals, activity)[1]
+
+
 def test_raw_row_joins_split_the_hot_caller(spark, skewed_dir, sort_merge_with_skew_splits):
     for build, sql in [
-        (quality.deals_quarantine, quality.DEALS_QUARANTINE_SQL),
+        (unusable_deals, quality.DEALS_QUARANTINE_SQL),
         (steps.deals_with_seller, steps.DEALS_WITH_SELLER_SQL),
     ]:
         df = build(spark, skewed_dir)
