@@ -72,10 +72,17 @@ def read_deal_stream(
     return type_text(stream, schema) if fmt == "csv" else stream
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+#: Static tables cached for queries under way, by the query's run id; :func:`run` releases them.
+_cached: dict[str, DataFrame] = {}
+
+
+def _start(writer, checkpoint: str, once: bool, static: DataFrame | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    query = writer.start()
+    if static is not None:
+        _cached[query.runId] = static
+    return query
 
 
 #: Tasks that share the deals of one caller in a join with a static table.
@@ -100,7 +107,11 @@ def _join_caller(stream: DataFrame, static: DataFrame, key: str, how: str = "inn
 
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with ``once=True`` to process everything available, then stop."""
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        if query.runId in _cached:
+            _cached.pop(query.runId).unpersist()
     if query.exception():
         raise query.exception()
     return query
@@ -253,7 +264,8 @@ def quarantine_deals(
     Callers are checked against the distinct activity ids (a stream-static join).  Both tables
     get one ``batch_id=<n>`` folder per micro-batch, written from one cached batch.
     """
-    flagged = _join_caller(stream, _shared(known_callers(activity)), "_caller", "left")
+    static = _shared(known_callers(activity))
+    flagged = _join_caller(stream, static, "_caller", "left")
     known = F.col("_caller").isNotNull()
     tagged = flagged.withColumn("reason", first_broken(deals_rules(known))).drop("_caller")
 
@@ -269,7 +281,7 @@ def quarantine_deals(
         finally:
             batch.unpersist()
 
-    return _start(tagged.writeStream.foreachBatch(write), checkpoint, once)
+    return _start(tagged.writeStream.foreachBatch(write), checkpoint, once, static)
 
 
 def country_department_units(
@@ -277,12 +289,13 @@ def country_department_units(
 ) -> StreamingQuery:
     """Keep units and deal rows per (country, area) current; each deal meets every activity row
     of its caller (the static side is reduced to ``(id, area, copies)`` and cached)."""
-    joined = _join_caller(stream, _shared(area_copies(activity)), "id")
+    static = _shared(area_copies(activity))
+    joined = _join_caller(stream, static, "id")
     totals = joined.groupBy("country", "area").agg(
         F.sum("copies").alias("deal_rows"), F.sum(F.col("quantity") * F.col("copies")).alias("units")
     )
     writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table))
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, static)
 
 
 def top_products(
@@ -296,7 +309,8 @@ def top_products(
 ) -> StreamingQuery:
     """Keep the per-area top ``n`` products sold into ``country`` current (ties kept)."""
     sold = stream.where(F.col("country") == F.lit(country))
-    joined = _join_caller(sold, _shared(area_copies(activity)), "id")
+    static = _shared(area_copies(activity))
+    joined = _join_caller(sold, static, "id")
     totals = joined.groupBy("area", "product_sold").agg(
         F.sum(F.col("quantity") * F.col("copies")).alias("total_quantity")
     )
@@ -307,7 +321,7 @@ def top_products(
         )
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table, finish))
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, static)
 
 
 def best_salesperson(
@@ -316,14 +330,15 @@ def best_salesperson(
     """Keep the best salesperson per country current by the report's rule: the name whose
     summed ``sales_amount`` over its deal rows there is largest, ties kept."""
     amounts = staff.groupBy("id", "name").agg(F.sum("sales_amount").alias("_amount"))
-    joined = _join_caller(stream, _shared(amounts), "id")
+    static = _shared(amounts)
+    joined = _join_caller(stream, static, "id")
     totals = joined.groupBy("country", "name").agg(F.sum("_amount").cast("decimal(38,2)").alias("total_sales"))
 
     def finish(batch: DataFrame) -> DataFrame:
         return best_per_group(batch, ["country"], "total_sales").select("country", "name", "total_sales", "rank")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table, finish))
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, static)
 
 
 def hourly_country_units(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:

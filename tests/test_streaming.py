@@ -87,7 +87,9 @@ def test_country_department_units_stream(spark, tables, workdir):
 
 def test_top_products_stream(spark, tables, workdir):
     deals, activity, _ = tables
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     _run_two_phases(spark, deals, workdir, lambda s, b: S.top_products(s, activity, f"{b}/top", f"{b}/ckpt"))
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
     _same(S.read_latest(spark, f"{workdir}/top"), reports.top_products(deals, activity))
 
 
