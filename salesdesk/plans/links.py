@@ -42,16 +42,20 @@ def _near_addresses() -> Column:
 def candidate_pairs(people: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of ``people`` (``id`` and :data:`DETAILS`) that may be one person, and whether
     each of :data:`COMPARED` agrees: 1, 0, or null if a record lacks it.  Names may differ by a keystroke."""
+    people = people.where("email IS NOT NULL")
     names = F.explode(F.array(*(F.struct(F.lit(c).alias("kind"), F.col(c).alias("name")) for c in NAMES)))
-    # A record becomes some eighty rows, so few bytes are worth many tasks.
-    people = people.repartition(int(people.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-    named = people.where("email IS NOT NULL").select("*", names.alias("shared")).where("shared.name IS NOT NULL")
-    listed = named.select("id", F.struct(*DETAILS).alias("own"), "shared", _near_addresses().alias("near"))
-    x, y = listed.alias("x"), listed.alias("y")
-    pairs = x.join(y, ["shared", "near"]).where("x.id < y.id").select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.own").alias("own"), F.col("y.own").alias("other")
-    )
-    pairs = pairs.where(F.levenshtein("own.email", "other.email", 1) >= 0).distinct()
+    # A record becomes some eighty rows, so few bytes are worth many tasks, and a row is two numbers only.
+    spread = people.repartition(int(people.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    named = spread.select("id", "email", names.alias("shared")).where("shared.name IS NOT NULL")
+    listed = named.select("id", "shared", _near_addresses().alias("near")).select("id", F.xxhash64("shared", "near").alias("near"))
+    # The planner takes the list for as small as the records; broadcast, it would overflow the driver.
+    x, y = listed.alias("x"), listed.hint("merge").alias("y")
+    pairs = x.join(y, "near").where("x.id < y.id").select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    for end, name in (("a", "own"), ("b", "other")):
+        pairs = pairs.join(people.select(F.col("id").alias(end), F.struct(*DETAILS).alias(name)), end)
+    # Equal hashes only suggest a pair; what it has to share is compared here.
+    one_name = F.coalesce(*(F.when(F.col(f"own.{c}") == F.col(f"other.{c}"), True) for c in NAMES))
+    pairs = pairs.where(one_name & (F.levenshtein("own.email", "other.email", 1) >= 0)).distinct()
     same = {c: F.col(f"own.{c}") == F.col(f"other.{c}") for c in ("email", "country")}
     near = [F.levenshtein(f"own.{c}", f"other.{c}", 1) >= 0 for c in NAMES]
     same["both_names"] = F.when(near[0].isNotNull() & near[1].isNotNull(), near[0] & near[1])

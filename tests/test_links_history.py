@@ -46,6 +46,13 @@ def test_candidates_equal_all_pairs_compared(spark):
     assert {(r.a, r.b) for r in L.candidate_pairs(df).collect()} == want and len(want) >= 4
 
 
+def test_listed_addresses_are_never_gathered_on_the_driver(spark):
+    people = spark.createDataFrame([(1, "a@mail.test", "x", "y", "France")], "id long, email string, first_name string, last_name string, country string")
+    plan = L.candidate_pairs(people)._jdf.queryExecution().sparkPlan().toString()
+    generated = [line for line in plan.splitlines() if "near" in line and "Join" in line]
+    assert generated and all("SortMergeJoin" in line for line in generated)
+
+
 def test_mistyped_copies_are_linked_and_others_are_not(spark):
     clients = spark.createDataFrame(_clients(), schemas.TRADERS)
     found = {r.id: r for r in L.record_links(clients).collect()}
