@@ -162,6 +162,17 @@ def test_joins_share_the_deals_of_one_caller(spark, tables):
     assert shares.count() == S.CALLER_SHARES
 
 
+def test_large_static_tables_are_not_gathered_on_the_driver(spark, tables):
+    deals, _, _ = tables
+    static = S._shared(spark.range(100_000).withColumnRenamed("id", "_caller"))
+    try:
+        joined = S._join_caller(deals, static, "_caller", "left")
+        assert "Broadcast" not in joined._jdf.queryExecution().sparkPlan().toString()
+        assert joined.count() == deals.count()
+    finally:
+        static.unpersist()
+
+
 def test_command_line_streaming_job_resumes(spark, tables, workdir):
     from salesdesk import jobs
 
