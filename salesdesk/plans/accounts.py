@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesdesk.functions.expressions import utc_date
 from salesdesk.operators.timeline import latest_before, over_earlier
+from salesdesk.scratch import Scratch
 from salesdesk.sources.tables import read_tables
 
 # --------------------------------------------------------------------------------------------
@@ -95,11 +96,13 @@ def returns(deals: DataFrame) -> DataFrame:
     digits before it, and a return looks under each of its zeros; numbers that are equal are found
     under all their digits.  That is a few entries a row, whatever the size of the group.
     """
-    rows = deals.distinct()
-    sent_back = rows.where("quantity < 0")
-    traced = sent_back.where("company IS NOT NULL AND product_sold IS NOT NULL")
-    group = ["company", "product_sold"]
-    sales = rows.where("quantity > 0").join(traced.select(*group).distinct(), group, "left_semi").select(*rows.columns)
+    work = Scratch(deals.sparkSession, "returns")
+    goods = ["company", "product_sold"]
+    sent_back = deals.where("quantity < 0").distinct()
+    traced = sent_back.where("company IS NOT NULL AND product_sold IS NOT NULL").select(*goods, "sold_at", (-F.col("quantity")).alias("units")).distinct()
+    groups = traced.groupBy(*goods).agg(F.min("units").alias("fewest"), F.max("sold_at").alias("latest"))
+    # Numbers stand for the texts from here on; written, they stay the same.
+    groups = work.table(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
 
     def entries(digit: int) -> Column:
         """``(place, digits before it)`` of every place where ``units`` has ``digit``, and all digits."""
@@ -107,18 +110,18 @@ def returns(deals: DataFrame) -> DataFrame:
         listed = F.transform(places, lambda k: F.struct(k.alias("place"), F.call_function("shiftright", F.col("units"), k + 1).alias("digits")))
         return F.explode(F.concat(listed, F.array(F.struct(F.lit(-1).alias("place"), F.col("units").alias("digits")))))
 
-    keys = [*group, "entry"]
+    keys = ["group", "entry"]
     sold = F.struct("sold_at", (-F.col("caller_id")).alias("seller"), "quantity")
-    offers = sales.withColumn("units", F.col("quantity")).select(*sales.columns, entries(1).alias("entry"), sold.alias("sale"))
-    asked = traced.withColumn("units", -F.col("quantity")).select(*traced.columns, entries(0).alias("entry"), F.lit(None).cast(offers.schema["sale"].dataType).alias("sale"))
-    offers = offers.join(asked.select(*keys).distinct(), keys, "left_semi")
-    found = latest_before(asked.unionByName(offers), keys, "sold_at", F.col("sale"), "found").where("sale IS NULL AND found IS NOT NULL")
-    # Rows are told apart by a struct, which groups nulls with nulls.
-    best = found.groupBy(F.struct(*rows.columns).alias("row")).agg(F.max("found").alias("found"))
-    none = F.lit(None).cast(found.schema["found"].dataType)
-    every = best.union(sent_back.select(F.struct(*rows.columns), none)).groupBy("row").agg(F.max("found").alias("found"))
-    return every.select(
-        "row.*", (-F.col("found.seller")).alias("seller_id"), F.col("found.sold_at").alias("sale_at"), F.col("found.quantity").alias("sale_quantity")
+    sales = deals.where("quantity > 0").join(groups, goods).where("quantity >= fewest AND sold_at < latest")
+    offers = sales.select("group", "sold_at", F.col("quantity").alias("units"), sold.alias("sale")).select("*", entries(1).alias("entry"))
+    none = F.lit(None).cast(offers.schema["sale"].dataType)
+    asked = traced.join(groups, goods).select("group", "sold_at", "units", none.alias("sale"), entries(0).alias("entry"))
+    offers = offers.join(asked.select(*keys).distinct(), keys, "left_semi").select(*asked.columns)
+    found = latest_before(asked.union(offers), keys, "sold_at", F.col("sale"), "found").where("sale IS NULL AND found IS NOT NULL")
+    best = found.groupBy("group", "sold_at", "units").agg(F.max("found").alias("found"))
+    best = best.join(groups, "group").select(*goods, "sold_at", (-F.col("units")).alias("quantity"), "found")
+    return sent_back.join(best, [*goods, "sold_at", "quantity"], "left").select(
+        *deals.columns, (-F.col("found.seller")).alias("seller_id"), F.col("found.sold_at").alias("sale_at"), F.col("found.quantity").alias("sale_quantity")
     )
 
 

@@ -195,3 +195,18 @@ def test_deal_sums_aggregate_before_joining(spark, small_dir, build):
             if name in ("HashAggregate", "ObjectHashAggregate"):
                 break
             assert "Join" not in name and "Exchange" not in name, (build.__name__, path)
+
+
+def test_returns_are_looked_up_by_numbers_not_texts(spark):
+    from salesdesk.plans.accounts import returns
+
+    # Invented deals: a return of two units, and sales of three units before it and of one unit in between.
+    deals = spark.createDataFrame(
+        [(1, "A", "France", "Pen", 3, 10), (2, "A", "France", "Pen", 1, 20), (3, "A", None, "Pen", -2, 30), (3, None, None, "Pen", -2, 30)],
+        "caller_id long, company string, country string, product_sold string, quantity long, at long",
+    ).selectExpr("caller_id", "company", "country", "product_sold", "quantity", "timestamp_seconds(at) sold_at")
+    found = returns(deals)
+    assert {(r.company, r.seller_id, r.sale_quantity) for r in found.collect()} == {("A", 1, 3), (None, None, None)}
+    # Each sale becomes several rows here, which must stay short.
+    several = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Generate explode" in line]
+    assert several and not any("company" in line or "country" in line for line in several)
