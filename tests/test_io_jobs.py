@@ -212,3 +212,14 @@ def test_one_partition_keeps_the_order_of_many(spark):
 
     df = in_one_partition(spark.range(5000).repartition(7).orderBy("id"))
     assert df.rdd.getNumPartitions() == 1 and [r.id for r in df.collect()] == list(range(5000))
+
+
+def test_compressed_csv_copies_have_bounded_files_and_keep_their_rows(spark, workdir):
+    from salesdesk.sources.csv import read_csv, write_csv
+
+    # Invented text with commas, quotes and spaces at its ends.
+    rows = spark.range(0, 35, 1, 1).selectExpr("id", """concat(' "a", ', id, ' ') text""")
+    write_csv(rows, f"{workdir}/copy", rows_per_file=10)
+    files = [name for name in os.listdir(f"{workdir}/copy") if name.endswith(".csv.gz")]
+    assert len(files) == 4
+    assert sorted(read_csv(spark, f"{workdir}/copy", rows.schema).collect()) == sorted(rows.collect())
