@@ -210,3 +210,12 @@ def test_returns_are_looked_up_by_numbers_not_texts(spark):
     # Each sale becomes several rows here, which must stay short.
     several = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Generate explode" in line]
     assert several and not any("company" in line or "country" in line for line in several)
+
+
+def test_rows_are_dealt_out_before_copies_are_counted(spark):
+    from salesdesk.plans.quality import repeated_rows
+
+    rows = spark.range(100).selectExpr("id % 99 id")
+    counted = repeated_rows(rows)
+    assert [(r.id, r.copies) for r in counted.collect()] == [(0, 2)]
+    assert "RepartitionByExpression" in counted._jdf.queryExecution().optimizedPlan().toString()
