@@ -294,3 +294,14 @@ def test_deliveries_match_whichever_stream_is_ahead(spark, odd_dir, workdir):
     got = S.read_upserts(spark, f"{workdir}/matched", S.DEAL_COLUMNS).collect()
     assert len(got) == len({key for key, _ in want})
     assert all((r.deal_rows, r.log_rows, r.first_delivered_at) == (want[tuple(r)[:6], "deal"], want[tuple(r)[:6], "log"], first.get(tuple(r)[:6])) for r in got)
+
+
+def test_dedup_keeps_its_state_off_the_heap(spark, workdir):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.createDataFrame([], schemas.DEALS).write.parquet(f"{workdir}/landing")
+    spark.sql("SELECT 1L, 'a', 'b', 'c', 2L, timestamp'2024-01-01'").toDF(*S.DEAL_COLUMNS).write.mode("append").parquet(f"{workdir}/landing")
+    S.run(S.dedup_deals(S.read_deal_stream(spark, f"{workdir}/landing"), f"{workdir}/first", f"{workdir}/ckpt"))
+    assert spark.conf.get(provider) == before
+    with open(f"{workdir}/ckpt/offsets/0") as progress:
+        assert "RocksDBStateStoreProvider" in progress.read()
