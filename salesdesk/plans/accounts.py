deal_amounts: shuffle whole deals once

Symptom: Sharing out sales totals moved every deal through several shuffles and ranked the same shares three times, so 92 MB of tables caused 843 MB of shuffle.
Evidence: The plan joined whole deals with their shares once for even cents and again for cents to be ranked, and counted deals per day from a third join; for 6,000,000 deals two of these shuffles held 308 MB each and one 97 MB.
Fix: Shares are worked out once. The moment until which a caller's equal parts get a cent is found from callers, units and times alone; whole deals then meet their share in one join, and only deals of one moment with too few cents are ranked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1293 -> 1061 s, shuffle 8.26 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.99 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 755 -> 755 MB; at 6 GB of input CPU 6539 -> 4576 s, shuffle 49.84 -> 29.69 GB, spill 0.53 -> 0.19 GB, read 15.04 -> 17.85 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1315 -> 1082 s, shuffle 7.76 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.85 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 688 -> 688 MB.

@@ -145,15 +145,16 @@ def shared_amounts(deals: DataFrame, staff: DataFrame) -> DataFrame:
 
     Shares are cut to whole cents, and the cents left go to the deals with the largest parts cut
     off, the earliest first.  Deals of one caller with equal units have equal parts, so only one row
-    per caller and number of units is needed to see who gets a cent; deals are ranked only where a cent
-    divides equal parts, and there by day.  ``amount`` is null without a total of 0 or more, or
-    without a deal of positive units.
+    per caller and number of units is needed to see who gets a cent.  Where there are fewer cents than
+    equal parts, deals get one until a certain moment, which is found without their texts.  So whole
+    deals are shuffled once; only those at such a moment are ranked, if it has too few cents for all.
+    ``amount`` is null without a total of 0 or more, or without a deal of positive units.
     """
+    work = Scratch(deals.sparkSession, "amounts")
     units = F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0))
-    rows = deals.withColumn("_units", units)
     cents = staff.groupBy(F.col("id").alias("caller_id")).agg((F.max("sales_amount") * 100).cast("decimal(18,0)").alias("_cents"))
     caller = Window.partitionBy("caller_id")
-    sizes = rows.groupBy("caller_id", "_units").agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.sum(F.col("_units") * F.col("_n")).over(caller))
+    sizes = deals.groupBy("caller_id", units.alias("_units")).agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.sum(F.col("_units") * F.col("_n")).over(caller))
     sizes = sizes.where("_all > 0").join(cents.where("_cents >= 0"), "caller_id")
     part = F.col("_cents") * F.col("_units").cast("decimal(19,0)")
     whole = F.col("_all").cast("decimal(19,0)")
@@ -163,18 +164,36 @@ def shared_amounts(deals: DataFrame, staff: DataFrame) -> DataFrame:
     sizes = sizes.withColumns({"_left": left.cast("long"), "_upto": upto, "_same": F.sum("_n").over(Window.partitionBy("caller_id", "_rest"))})
     # Cents for the deals of this part: for all of them, none, or the first few.
     sizes = sizes.select("caller_id", "_units", "_share", "_same", F.greatest(F.least(F.col("_left") - F.col("_upto") + F.col("_same"), "_same"), F.lit(0)).alias("_extra"))
-    priced = rows.join(sizes, ["caller_id", "_units"], "left")
-    divided = F.coalesce((F.col("_extra") > 0) & (F.col("_extra") < F.col("_same")), F.lit(False))
-    even = priced.where(~divided).withColumn("_cent", (F.col("_extra") > 0).cast("int"))
-
-    torn = priced.where(divided).withColumn("_day", utc_date("sold_at"))
-    before = F.sum("n").over(caller.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
-    days = torn.groupBy("caller_id", "_day").agg(F.count(F.lit(1)).alias("n")).select("caller_id", "_day", F.coalesce(before, F.lit(0)).alias("_before"))
-    order = [F.asc_nulls_last(c) for c in ("sold_at", "company", "country", "product_sold", "quantity")]
-    place = F.row_number().over(Window.partitionBy("caller_id", "_day").orderBy(*order)) + F.col("_before")
-    torn = torn.join(days, ["caller_id", "_day"]).withColumn("_cent", (place <= F.col("_extra")).cast("int"))
+    sizes = work.table(sizes, "sizes")
+    divided = (F.col("_extra") > 0) & (F.col("_extra") < F.col("_same"))
+
+    def of_caller(parts: DataFrame) -> Column:
+        return (deals["caller_id"] == parts["caller_id"]) & (units == parts["_units"])
+
+    def both(today: Column, days: Column) -> Column:
+        return F.coalesce(today, F.lit(0)) + F.coalesce(days, F.lit(0))
+
+    shared = sizes.where(divided)
+    torn = work.table(deals.join(shared, of_caller(shared)).select(deals["caller_id"], "sold_at", "_extra"), "torn")
+    placed = over_earlier(torn, ["caller_id"], "sold_at", F.lit(1), "_before", F.sum, both)
+    ends = placed.where("_before < _extra").groupBy("caller_id", "sold_at", "_before", "_extra").agg(F.count(F.lit(1)).alias("_n"))
+    # The last moment with a cent, and how many of its deals get one if not all do.
+    few = F.when(F.col("_before") + F.col("_n") > F.col("_extra"), F.col("_extra") - F.col("_before"))
+    ends = ends.where("_before + _n >= _extra").select("caller_id", F.col("sold_at").alias("_until"), few.alias("_few"))
+    ends = work.table(shared.join(ends, "caller_id").select("caller_id", "_units", "_share", "_until", "_few"), "ends")
+    work.drop("torn")
+    # Not many, as a rule; in a table of their own, so that the planner knows.
+    tied = work.table(ends.where("_few IS NOT NULL"), "tied")
+
+    parts = sizes.where(~divided).select("caller_id", "_units", "_share", (F.col("_extra") > 0).alias("_gets")).unionByName(ends, allowMissingColumns=True)
+    priced = deals.join(parts, of_caller(parts), "left").where(~F.coalesce(F.expr("_few IS NOT NULL AND sold_at = _until"), F.lit(False)))
+    priced = priced.withColumn("_cent", F.coalesce("_gets", F.expr("sold_at <= _until")).cast("int"))
+    order = [F.asc_nulls_last(c) for c in ("company", "country", "product_sold", "quantity")]
+    place = F.row_number().over(Window.partitionBy(deals["caller_id"], "sold_at").orderBy(*order))
+    ranked = deals.join(tied, of_caller(tied) & (deals["sold_at"] == tied["_until"])).withColumn("_cent", (place <= F.col("_few")).cast("int"))
     amount = ((F.col("_share") + F.col("_cent")).cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias("amount")
-    return even.select(*deals.columns, amount).union(torn.select(*deals.columns, amount))
+    columns = [deals[c] for c in deals.columns]
+    return priced.select(*columns, amount).union(ranked.select(*columns, amount))
 
 
 def deal_amounts(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,41 @@ def test_timelines_of_a_hot_company_are_cut_into_days(spark, odd_dir, tmp_path,
         assert_matches(build(spark, str(tmp_path)), str(tmp_path), sql)
 
 
+@pytest.fixture(scope="module")
+def shared_totals_dir(spark, tmp_path_factory):
+    """Made-up deals: one caller has a third of them, many have equal units or share a moment, some come
+    twice; some have no caller, units, texts or staff row, and some are returns."""
+    folder = str(tmp_path_factory.mktemp("totals"))
+    number = F.col("id")
+    deals = spark.range(12_000).select(
+        F.when(number % 997 != 0, F.when(number % 3 == 0, 7).otherwise(number % 900)).cast("long").alias("caller_id"),
+        F.when(number % 11 != 0, F.concat(F.lit("Company "), (number % 13).cast("string"))).alias("company"),
+        F.when(number % 17 != 0, F.lit("Belgium")).alias("country"), F.lit("Pen").alias("product_sold"),
+        F.when(number % 19 != 0, F.pmod(F.xxhash64("id"), F.lit(6)) - 1).alias("quantity"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.floor(number / 900) * 40_000).alias("sold_at"),
+    )
+    deals.union(deals.where("quantity % 5 = 0")).write.parquet(f"{folder}/deals.parquet")
+    staff = spark.range(800).select("id", (F.col("id") * 101.37 - 900).cast("decimal(18,2)").alias("sales_amount"))
+    staff = staff.union(staff.where("id % 4 = 0").withColumn("sales_amount", F.lit(None).cast("decimal(18,2)")))
+    staff.selectExpr("id", "'Ada' AS name", "'' AS address", "sales_amount").write.parquet(f"{folder}/staff.parquet")
+    return folder
+
+
+def test_cents_go_to_the_largest_parts_then_the_earliest_deals(spark, shared_totals_dir, sort_merge_with_skew_splits):
+    assert_matches(accounts.deal_amounts(spark, shared_totals_dir), shared_totals_dir, accounts.DEAL_AMOUNTS_SQL)
+
+
+def test_whole_deals_are_shuffled_once_to_share_out_totals(spark, shared_totals_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Only the few moments with too few cents are small enough to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "6000")
+    try:
+        plan = accounts.deal_amounts(spark, shared_totals_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1, plan
+
+
 def test_skewed_fixture_has_a_hot_caller(spark, skewed_dir):
     deals = spark.read.parquet(f"{skewed_dir}/deals.parquet")
     top = deals.groupBy("caller_id").count().orderBy(F.desc("count")).first()["count"]
