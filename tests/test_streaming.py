@@ -173,6 +173,22 @@ def test_large_static_tables_are_not_gathered_on_the_driver(spark, tables):
         static.unpersist()
 
 
+def test_micro_batches_shuffle_their_deals_only(spark, tables):
+    deals, _, _ = tables
+    static = S._shared(spark.range(100_000).withColumnRenamed("id", "_caller"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        static.count()
+        # As in micro-batches.
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = S._join_caller(deals, static, "_caller")._jdf.queryExecution().executedPlan().toString()
+        joined, _, kept = plan.partition("InMemoryRelation")
+        assert "SortMergeJoin" in joined and joined.count("Exchange") == 1 and kept, plan
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        static.unpersist()
+
+
 def test_command_line_streaming_job_resumes(spark, tables, workdir):
     from salesdesk import jobs
 
