@@ -173,6 +173,18 @@ def test_large_static_tables_are_not_gathered_on_the_driver(spark, tables):
         static.unpersist()
 
 
+def test_update_log_is_read_in_one_scan_without_sorting(spark, workdir):
+    # Made-up totals; a later batch may take a value back, and a key may be null.
+    batches = {9: [(1, "a", 5), (2, "a", 7), (None, "a", 1)], 10: [(1, "a", None), (3, None, 8)], 11: [(None, "a", 2)]}
+    for number, rows in batches.items():
+        spark.createDataFrame(rows, "caller_id long, country string, units long").write.parquet(f"{workdir}/log/batch_id={number}")
+    now = S.read_upserts(spark, f"{workdir}/log", ["caller_id", "country"])
+    assert now.columns == ["caller_id", "country", "units"]
+    assert Counter(rows_of(now)) == Counter([(1, "a", None), (2, "a", 7), (3, None, 8), (None, "a", 2)])
+    plan = now._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "SortAggregate" not in plan, plan
+
+
 def test_micro_batches_shuffle_their_deals_only(spark, tables):
     deals, _, _ = tables
     static = S._shared(spark.range(100_000).withColumnRenamed("id", "_caller"))
